@@ -358,3 +358,21 @@ def order_column_domains(shop_orders: DataFrame) -> DataFrame:
     )
 
 
+
+
+def approx_customers_per_month(shop_orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct ordering customers per calendar month.
+
+    Each month keeps a mergeable HyperLogLog sketch (relative error about
+    1.04 / sqrt(2^lg_config_k), under 1% here; small months are counted
+    exactly by the sketch's coupon mode).  Sketches combine map-side, so a very
+    active customer costs nothing extra in the shuffle.
+    """
+    return (
+        current_order_records(shop_orders)
+        .where(F.col("orderDate").isNotNull())
+        .groupBy(order_year(F.col("orderDate")).alias("orderYear"), order_month(F.col("orderDate")).alias("orderMonth"))
+        .agg(F.hll_sketch_agg("customerNumber", lg_config_k).alias("_sketch"))
+        .select("orderYear", "orderMonth", F.hll_sketch_estimate("_sketch").cast("long").alias("customers"))
+        .orderBy("orderYear", "orderMonth")
+    )

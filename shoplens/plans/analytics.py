@@ -9,6 +9,8 @@ from shoplens.operators import lines as ln
 from shoplens.operators import orders as ords
 from shoplens.operators import products as prod
 from shoplens.operators import quality
+from shoplens.operators import summary
+from shoplens.sources import landing
 from shoplens.sources.tables import Shop
 
 
@@ -287,3 +289,32 @@ def duplicate_key_check(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop(spark, folder)
     return quality.orphan_key_report(shop.customers, shop.products, shop.orders, shop.lines)
+
+
+def approx_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return ords.approx_customers_per_month(Shop(spark, folder).orders)
+
+
+# --- summaries -----------------------------------------------------------------
+
+
+def summary_counts(spark: SparkSession, folder: str) -> DataFrame:
+    shop = Shop(spark, folder)
+    return summary.summary_counts(shop.customers, shop.products, shop.orders)
+
+
+def summary_from_orders(spark: SparkSession, folder: str) -> DataFrame:
+    shop = Shop(spark, folder)
+    return summary.summary_from_orders(shop.customers, shop.products, shop.orders)
+
+
+def summary_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    shop = Shop(spark, folder)
+    return summary.summary_from_lines(shop.customers, shop.products, shop.orders, shop.optional_lines())
+
+
+# --- landed files --------------------------------------------------------------
+
+
+def order_dates_parsed(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.order_dates_parsed(Shop(spark, folder).landing)
