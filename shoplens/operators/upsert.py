@@ -36,12 +36,14 @@ def read_current_table(spark: SparkSession, table_path: str) -> DataFrame | None
     return df.select(*[F.col(f.name).cast(f.dataType) for f in ORDERS.fields])
 
 
-def merge_into_current(spark: SparkSession, table_path: str, arrivals: DataFrame, buckets: int = 64) -> None:
+def merge_into_current(spark: SparkSession, table_path: str, arrivals: DataFrame, buckets: int = 64) -> DataFrame:
     """Merge feed rows (eight order columns) into the table at ``table_path``.
 
-    The merged buckets are checkpointed before they are written back, so the
-    write never reads the files it replaces.  ``buckets`` must stay the same
-    for the life of a table.
+    Returns the rewritten buckets' rows (with their ``bucket``), so that
+    per-bucket summaries can be refreshed from exactly what changed.  The
+    merged rows are checkpointed before they are written back, so the write
+    never reads the files it replaces.  ``buckets`` must stay the same for the
+    life of a table.
     """
     incoming = _bucketed(latest_per_key(arrivals.select(*ORDERS.fieldNames()), "orderNumber", "ingestedAt"), buckets)
     existing = read_current_table(spark, table_path)
@@ -50,10 +52,12 @@ def merge_into_current(spark: SparkSession, table_path: str, arrivals: DataFrame
     else:
         touched = incoming.select(BUCKET).distinct()
         old = _bucketed(existing, buckets).join(touched, BUCKET, "left_semi")
-        merged = latest_per_key(old.unionByName(incoming), "orderNumber", "ingestedAt").checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
+        merged = latest_per_key(old.unionByName(incoming), "orderNumber", "ingestedAt")
+    merged = merged.checkpoint()
+    write_buckets(merged, table_path)
+    return merged
+
+
+def write_buckets(df: DataFrame, path: str) -> None:
+    """Replace only the buckets present in ``df`` (dynamic partition overwrite)."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)

@@ -318,3 +318,9 @@ def summary_from_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_dates_parsed(spark: SparkSession, folder: str) -> DataFrame:
     return landing.order_dates_parsed(Shop(spark, folder).landing)
+
+
+def customer_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators.graph import customer_duplicate_groups as groups
+
+    return groups(Shop(spark, folder).customers)
