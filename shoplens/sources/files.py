@@ -85,7 +85,7 @@ def write_text_lines(lines: DataFrame, path: str, files: int) -> None:
     (
         lines.repartition(files)
         .write.mode("overwrite")
-        .options(sep="\u0001", quote="\u0000", escape="\u0000", escapeQuotes="false")
+        .options(sep="\u0001", quote="\u0000", escape="\u0000", escapeQuotes="false", comment="\u0002")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
