@@ -59,5 +59,9 @@ def merge_into_current(spark: SparkSession, table_path: str, arrivals: DataFrame
 
 
 def write_buckets(df: DataFrame, path: str) -> None:
-    """Replace only the buckets present in ``df`` (dynamic partition overwrite)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    """Replace only the buckets present in ``df`` (dynamic partition overwrite).
+
+    Rows are first gathered per bucket so each bucket is written as one file
+    rather than one file per task.
+    """
+    df.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)

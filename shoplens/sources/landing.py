@@ -28,9 +28,8 @@ def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     base = folder.rstrip("/")
     files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(base)
+        spark.read.option("recursiveFileLookup", "true")
+        .text(base, wholetext=True)
         .select(F.col("_metadata.file_path").alias("_abs"), F.col("value").alias("_text"))
     )
     prefix_len = F.locate(base.split("://")[-1] + "/", F.col("_abs")) + F.lit(len(base.split("://")[-1]) + 1)
