@@ -212,3 +212,31 @@ def segment_status_matrix(customers: DataFrame, shop_orders: DataFrame) -> DataF
         .agg(*[F.sum(c).alias(c) for c in columns])
         .orderBy(F.col("customerSegment").asc_nulls_last())
     )
+
+
+def orders_with_customers(shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each current order with its registered customer's details; other orders drop out.
+
+    A row-level join on customerNumber: when one customer holds a large share
+    of orders, adaptive execution splits that partition of the order side.
+    """
+    orders = current_order_records(shop_orders).where(F.col("customerNumber").isNotNull())
+    return orders.join(distinct_customers(customers), "customerNumber", "inner").select(
+        "customerNumber",
+        "orderNumber",
+        "orderDate",
+        "requiredDate",
+        "status",
+        "totalAmount",
+        "paymentMethod",
+        "customerName",
+        "contactFirstName",
+        "contactLastName",
+        "phone",
+        "addressLine1",
+        "city",
+        "state",
+        "country",
+        "creditLimit",
+        "customerSegment",
+    )

@@ -72,6 +72,11 @@ def top_customers_per_country(spark: SparkSession, folder: str, k: int = 5) -> D
     return cust.top_customers_per_country(shop.customers, shop.orders, k)
 
 
+def orders_with_customers(spark: SparkSession, folder: str) -> DataFrame:
+    shop = Shop(spark, folder)
+    return cust.orders_with_customers(shop.orders, shop.customers)
+
+
 def segment_status_matrix(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop(spark, folder)
     return cust.segment_status_matrix(shop.customers, shop.orders)
