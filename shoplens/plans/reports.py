@@ -6,7 +6,8 @@ session's shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,23 +88,16 @@ def exploration_report(spark: SparkSession, folder: str, out_dir: str | None = N
 
     Returns every profile result restated as (report, key, measure, value) rows
     and writes the order-based summary as one headered CSV file under
-    ``out_dir/summary``.  The three inputs are cached for the run and
-    released once the (small) result is materialized.
+    ``out_dir/summary``.  Components read only the columns they need from
+    the Parquet tables (nothing is cached), and the small result is
+    materialized once in the checkpoint folder.
     """
     shop = Shop(spark, folder)
     out = out_dir or fresh_work_dir(spark, "exploration_report")
-    inputs = [shop.customers.persist(StorageLevel.MEMORY_AND_DISK), shop.products.persist(StorageLevel.MEMORY_AND_DISK),
-              shop.orders.persist(StorageLevel.MEMORY_AND_DISK)]
-    try:
-        customers, products, orders = inputs
-        parts = exploration_components(customers, products, orders, shop.optional_lines())
-        summary_df = dict((n, d) for n, d, _ in parts)["summary_from_orders"]
-        files.write_csv(summary_df, f"{out}/summary", header=True, single_file=True)
-        result = _materialize(_union([report_rows(df, name, keys) for name, df, keys in parts]))
-    finally:
-        for df in inputs:
-            df.unpersist()
-    return result
+    parts = exploration_components(shop.customers, shop.products, shop.orders, shop.optional_lines())
+    summary_df = dict((n, d) for n, d, _ in parts)["summary_from_orders"]
+    files.write_csv(summary_df, f"{out}/summary", header=True, single_file=True)
+    return _materialize(_union([report_rows(df, name, keys) for name, df, keys in parts]))
 
 
 # --- analysis export --------------------------------------------------------------
@@ -143,12 +137,14 @@ def analysis_export(spark: SparkSession, folder: str, out_dir: str | None = None
     """
     shop = Shop(spark, folder)
     out = out_dir or fresh_work_dir(spark, "analysis_export")
-    restated = []
-    for name, df, keys in analysis_components(shop):
-        files.write_csv(df, f"{out}/{name}")
-        back = files.read_csv(spark, f"{out}/{name}", df.schema)
-        restated.append(report_rows(back, name, keys))
-    return _union(restated)
+    parts = analysis_components(shop)
+    # The reports are independent small jobs: submitting them from several
+    # threads lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda part: files.write_csv(part[1], f"{out}/{part[0]}"), parts))
+    return _union(
+        [report_rows(files.read_csv(spark, f"{out}/{name}", df.schema), name, keys) for name, df, keys in parts]
+    )
 
 
 # --- order transformation run -----------------------------------------------------
