@@ -376,3 +376,25 @@ def approx_customers_per_month(shop_orders: DataFrame, lg_config_k: int = 14) ->
         .select("orderYear", "orderMonth", F.hll_sketch_estimate("_sketch").cast("long").alias("customers"))
         .orderBy("orderYear", "orderMonth")
     )
+
+
+def payment_method_trend(shop_orders: DataFrame) -> DataFrame:
+    """Per calendar month, each payment method's order count and share of the month's orders.
+
+    Orders without an order date are left out; NULL payment methods form a
+    group of their own.  The share's window runs over one month's few rows.
+    """
+    per_method = (
+        current_order_records(shop_orders)
+        .where(F.col("orderDate").isNotNull())
+        .groupBy(
+            order_year(F.col("orderDate")).alias("orderYear"),
+            order_month(F.col("orderDate")).alias("orderMonth"),
+            "paymentMethod",
+        )
+        .agg(F.count(F.lit(1)).alias("order_count"))
+    )
+    month_total = F.sum("order_count").over(Window.partitionBy("orderYear", "orderMonth"))
+    return per_method.withColumn("share", F.col("order_count").cast("double") / month_total).orderBy(
+        "orderYear", "orderMonth", F.col("paymentMethod").asc_nulls_last()
+    )

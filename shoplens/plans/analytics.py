@@ -329,3 +329,7 @@ def customer_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     from shoplens.operators.graph import customer_duplicate_groups as groups
 
     return groups(Shop(spark, folder).customers)
+
+
+def payment_method_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return ords.payment_method_trend(Shop(spark, folder).orders)

@@ -18,7 +18,7 @@ from shoplens.operators import orders as ords
 from shoplens.operators import products as prod
 from shoplens.operators import quality
 from shoplens.operators import summary
-from shoplens.operators.dedup import current_order_records, distinct_customers
+from shoplens.operators.dedup import current_order_records, current_orders, distinct_customers
 from shoplens.operators.metrics import report_rows
 from shoplens.operators.upsert import merge_into_current, read_current_table
 from shoplens.schemas import CUSTOMERS, ORDER_RECORD
@@ -53,12 +53,19 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 
 def exploration_components(
-    customers: DataFrame, products: DataFrame, shop_orders: DataFrame, order_lines: DataFrame | None = None
+    customers: DataFrame,
+    products: DataFrame,
+    shop_orders: DataFrame,
+    order_lines: DataFrame | None = None,
+    current: DataFrame | None = None,
 ) -> list[tuple[str, DataFrame, list[str]]]:
     """The profile's results as (name, result, key columns).
 
-    Row counts cover the order lines too when that table is given.
+    Row counts cover the order lines too when that table is given.  ``current``
+    may hold the feed already reduced to current orders (eight columns); the
+    quality checks still read the feed as stored.
     """
+    orders = shop_orders if current is None else current
     row_count_tables = {"customers": customers, "products": products, "shop_orders": shop_orders}
     if order_lines is not None:
         row_count_tables["order_lines"] = order_lines
@@ -68,18 +75,18 @@ def exploration_components(
         ("duplicate_key_check", quality.duplicate_key_check(customers, shop_orders), ["table_name"]),
         ("customers_by_segment", cust.customers_by_segment(customers), ["customerSegment"]),
         ("top_countries", cust.top_countries(customers), ["country"]),
-        ("orders_by_status", ords.orders_by_status(shop_orders), ["status"]),
-        ("orders_by_payment", ords.orders_by_payment(shop_orders), ["paymentMethod"]),
+        ("orders_by_status", ords.orders_by_status(orders), ["status"]),
+        ("orders_by_payment", ords.orders_by_payment(orders), ["paymentMethod"]),
         ("products_by_category", prod.products_by_category(products), ["productCategory"]),
-        ("order_amount_stats", ords.order_amount_stats(shop_orders), []),
+        ("order_amount_stats", ords.order_amount_stats(orders), []),
         ("credit_by_segment", cust.credit_by_segment(customers), ["customerSegment"]),
         ("product_price_stats", prod.product_price_stats(products), []),
-        ("summary_from_orders", summary.summary_from_orders(customers, products, shop_orders), ["Metric"]),
+        ("summary_from_orders", summary.summary_from_orders(customers, products, orders), ["Metric"]),
         ("top_country_by_credit", cust.top_country_by_credit(customers), ["country"]),
-        ("most_common_status", ords.most_common_status(shop_orders), ["status"]),
+        ("most_common_status", ords.most_common_status(orders), ["status"]),
         ("top_category_by_stock", prod.top_category_by_stock(products), ["productCategory"]),
         ("enterprise_share", cust.segment_share(customers, "Enterprise"), ["Metric"]),
-        ("orders_by_month", ords.orders_by_month(shop_orders), ["orderMonth"]),
+        ("orders_by_month", ords.orders_by_month(orders), ["orderMonth"]),
     ]
 
 
@@ -88,13 +95,14 @@ def exploration_report(spark: SparkSession, folder: str, out_dir: str | None = N
 
     Returns every profile result restated as (report, key, measure, value) rows
     and writes the order-based summary as one headered CSV file under
-    ``out_dir/summary``.  Components read only the columns they need from
-    the Parquet tables (nothing is cached), and the small result is
-    materialized once in the checkpoint folder.
+    ``out_dir/summary``.  The feed is reduced to current orders once and
+    checkpointed to the shared folder; the other components read only the
+    columns they need, and the small result is materialized once.
     """
     shop = Shop(spark, folder)
     out = out_dir or fresh_work_dir(spark, "exploration_report")
-    parts = exploration_components(shop.customers, shop.products, shop.orders, shop.optional_lines())
+    current = current_orders(shop.orders).checkpoint()
+    parts = exploration_components(shop.customers, shop.products, shop.orders, shop.optional_lines(), current)
     summary_df = dict((n, d) for n, d, _ in parts)["summary_from_orders"]
     files.write_csv(summary_df, f"{out}/summary", header=True, single_file=True)
     return _materialize(_union([report_rows(df, name, keys) for name, df, keys in parts]))
