@@ -7,7 +7,7 @@ depends on partitioning.  ``orderBy`` followed by ``limit`` plans as a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,7 +39,5 @@ def rank_within(df: DataFrame, group: str, order: list[Column], k: int, rank_nam
     Planned with a partial per-task group limit before the shuffle, so a hot
     group sends at most k rows per task across the network.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy(group).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)

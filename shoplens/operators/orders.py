@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import labels
-from shoplens.functions.dates import order_month, order_year
+from shoplens.functions.dates import MICROS_PER_DAY, micros_since_day_start, order_month, order_year
 from shoplens.functions.money import from_cents, mean_half_up, mean_unrounded, round_money, sum_cents
 from shoplens.operators.dedup import current_order_records
 from shoplens.operators.frequency import frequency
@@ -318,8 +318,6 @@ def stratified_order_sample(
 
 def late_order_arrivals(shop_orders: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Per order month, feed rows and those that arrived more than ``late_after_days`` late."""
-    from shoplens.functions.dates import MICROS_PER_DAY, micros_since_day_start
-
     delay = micros_since_day_start(F.col("ingestedAt"), F.col("orderDate"))
     return (
         shop_orders.where(F.col("orderDate").isNotNull())
