@@ -46,14 +46,13 @@ def merge_into_current(spark: SparkSession, table_path: str, arrivals: DataFrame
     life of a table.
     """
     incoming = _bucketed(latest_per_key(arrivals.select(*ORDERS.fieldNames()), "orderNumber", "ingestedAt"), buckets)
-    incoming = incoming.checkpoint()
     existing = read_current_table(spark, table_path)
     if existing is None:
         merged = incoming
     else:
         # At most ``buckets`` ids, so collecting them is bounded; as a literal
         # filter on the partition column they prune the scan to those buckets.
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        touched = [r[0] for r in _bucketed(arrivals.select("orderNumber"), buckets).select(BUCKET).distinct().collect()]
         old = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
         old = old.select(*[F.col(f.name).cast(f.dataType) for f in ORDERS.fields], F.col(BUCKET).cast("int"))
         merged = latest_per_key(old.unionByName(incoming), "orderNumber", "ingestedAt")
