@@ -1,15 +1,12 @@
-"""Connected components of records linked through shared keys.
-
-Records that share a key are linked; components follow chains of links of any
-length.  The graph is kept bipartite (record - key) instead of materializing
-record pairs, so a key shared by a huge group adds one membership row per
-record, never a quadratic number of pairs.
-
-Labels propagate by alternating two aggregations - the smallest label per key,
-then the smallest label per record - until no label changes.  Both combine
-map-side, so a hot key crosses the shuffle once per task.  Each round's labels
-are checkpointed to the shared checkpoint folder, keeping lineage short and
-letting a lost executor recompute one round, not the whole history.
+"""Connected components over links of any length, and the customers they group.
+
+Components come from alternating *large-star* and *small-star* steps: each node
+re-links its larger neighbours, then its smaller ones, to the smallest node it
+knows.  Chains shrink geometrically, so a chain of a thousand links settles in a
+few rounds, and there is no limit on rounds.  A step is an aggregate with
+map-side combine and a join, so a node with very many links is never gathered
+into one task.  Each round's links are written to the shared checkpoint folder:
+lineage stays short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -19,33 +16,56 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.keys import name_key, phone_key
 from shoplens.operators.dedup import distinct_customers
+from shoplens.session import written_table
+
+
+def _relink(pairs: DataFrame) -> DataFrame:
+    """``(node, other)`` pairs, each other being linked to the smallest node seen from ``node``."""
+    lowest = pairs.groupBy("node").agg(F.min(F.least("node", "other")).alias("root"))
+    return pairs.join(lowest, "node")
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """``(a, b)`` links to ``(node, component)``, the component being its smallest node.
+
+    Links may repeat, point either way or join a node to itself; links with a
+    NULL end say nothing and are left out.  Every other node appears once.
+    """
+    spark = links.sparkSession
+    links = links.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    edges = written_table(
+        spark, links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
+    )
+    before = None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before or state[0] == 0:
+            break
+        before = state
+        both = edges.select(F.inline(F.expr("array(struct(a AS node, b AS other), struct(b AS node, a AS other))")))
+        down = _relink(both).where("other > node AND other <> root").select(F.col("other").alias("node"), F.col("root").alias("other"))
+        small = _relink(down.distinct())
+        small = small.select(F.inline(F.expr("array(struct(other AS a, root AS b), struct(node AS a, root AS b))")))
+        edges = written_table(spark, small.where("a <> b").distinct(), "links")
+    roots = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, key)`` memberships to ``(node, component)``, the component being its smallest node.
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """``(node, key)`` memberships to ``(node, component)``: nodes sharing a key belong together.
 
-    Every node of ``memberships`` appears once in the result (singletons included).
+    Every member of a key is linked to the key's smallest node, so a key shared by
+    a huge group adds one link per member, never a quadratic number of pairs.
     """
-    edges = memberships.select("node", "key").distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        per_key = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(per_key, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_moved"))
-            .checkpoint()
-        )
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.select("node", "label")
-        if moved == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+    rows = memberships.select("node", "key")
+    lowest = rows.groupBy("key").agg(F.min("node").alias("b"))
+    return linked_components(rows.join(lowest, "key").select(F.col("node").alias("a"), "b"))
 
 
 def customer_link_keys(customers: DataFrame) -> DataFrame:
     """``(node, key)``: each customer's name-and-city key and phone key, when present."""
-    c = distinct_customers(customers)
+    c = distinct_customers(customers.select("customerNumber", "customerName", "city", "phone"))
     nk = name_key(F.col("customerName"))
     by_name = c.where(nk.isNotNull() & F.col("city").isNotNull()).select(
         F.col("customerNumber").alias("node"), F.concat(F.lit("name:"), nk, F.lit("\u0001"), F.col("city")).alias("key")
@@ -65,8 +85,6 @@ def customer_duplicate_groups(customers: DataFrame) -> DataFrame:
     """
     components = connected_components(customer_link_keys(customers))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        components.join(sizes.where("group_size >= 2"), "component")
-        .select(F.col("node").alias("customerNumber"), F.col("component").alias("group_id"), "group_size")
-        .orderBy("group_id", "customerNumber")
+    return components.join(sizes.where("group_size >= 2"), "component").select(
+        F.col("node").alias("customerNumber"), F.col("component").alias("group_id"), "group_size"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime settings the jobs are designed for.  Adaptive execution re-plans joins
 # from measured sizes (broadcasting a side only when its measured size is under
@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(
     master: str = "local[*]",
@@ -73,3 +75,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/shoplens-work/{name}/run-{uuid.uuid4().hex}"
+
+
+def written_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared work folder and return the written table.
+
+    This cuts lineage: whatever reads the table later never recomputes ``df``, even
+    after executors were lost.  The shuffle files behind the write are of no more
+    use, so Spark is asked to remove them with it instead of keeping them on disk.
+    """
+    path = fresh_work_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
