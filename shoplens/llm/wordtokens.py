@@ -9,6 +9,7 @@ combining marks, which can merge with their neighbours - are encoded as they are
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -20,42 +21,43 @@ MEMO_WORDS = 1_000_000
 SEPARATOR = "\x01"
 
 
-class WordEncoder:
-    """Encodes Arrow arrays of texts with a word-based tokenizer; NULL counts as empty."""
+class WordMemo:
+    """Encodes Arrow arrays of texts word by word, remembering words; NULL counts as empty.
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        special = "|".join(pc.replace_substring_regex(pa.array([t.content]), r"([^\w])", r"\\\1")[0].as_py() for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.direct = "|".join(filter(None, [special, r"\p{M}", SEPARATOR]))
-        self.mark = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+    Subclasses say which texts must be encoded whole, how texts split into words, and how
+    words and whole texts are encoded.
+    """
+
+    whole_pattern = ""
+
+    def __init__(self) -> None:
         self.memo: dict[str, np.ndarray] = {}
 
-    def _plain(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+    def split(self, texts: pa.Array) -> pa.Array:
+        raise NotImplementedError
+
+    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+        raise NotImplementedError
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        for at in range(0, len(words), 2000):
-            some = words[at : at + 2000]
-            ids = self._plain(f" {SEPARATOR} ".join(some))
-            cuts = np.flatnonzero(ids == self.mark[0])
-            parts = np.split(ids, cuts)
-            self.memo.update(zip(some, [parts[0], *[p[1:] for p in parts[1:]]]))
+    def encode_whole(self, text: str) -> np.ndarray:
+        raise NotImplementedError
+
+    def _lookup(self, words: list[str]) -> list[np.ndarray]:
+        new = [w for w in words if w not in self.memo]
+        if len(self.memo) + len(new) > MEMO_WORDS:
+            self.memo, new = {}, words
+        for at in range(0, len(new), 2000):
+            some = new[at : at + 2000]
+            self.memo.update(zip(some, self.encode_words(some)))
+        return [self.memo[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids begin (with the end of the last)."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        odd = pc.match_substring_regex(texts, self.direct).to_numpy(zero_copy_only=False)
-        plain = pc.if_else(pa.array(odd), "", texts) if odd.any() else texts
-        spaced = pc.replace_substring_regex(pc.ascii_lower(plain), r"([\p{L}\p{N}])([!-/:-@\[-`{-~])", r"\1 \2")
-        split = pc.split_pattern(pc.replace_substring(spaced, "\n", " "), " ")
+        whole = pc.match_substring_regex(texts, self.whole_pattern).to_numpy(zero_copy_only=False)
+        split = self.split(pc.if_else(pa.array(whole), "", texts) if whole.any() else texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.memo]
-        known = {w: self.memo[w] for w in distinct if w in self.memo} if len(self.memo) + len(new) > MEMO_WORDS else self.memo
-        self._learn(new)
-        pieces = [self.memo[w] if w in self.memo else known[w] for w in distinct]
+        pieces = self._lookup(words.dictionary.to_pylist())
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         flat = np.concatenate([np.zeros(0, np.uint32), *pieces])
         begins = np.cumsum(sizes) - sizes
@@ -64,12 +66,35 @@ class WordEncoder:
         ends = np.cumsum(counts)
         ids = flat[np.repeat(begins[order] - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)]
         bounds = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        if not odd.any():
+        if not whole.any():
             return ids, bounds
-        parts = [self._plain(texts[i].as_py()) if odd[i] else ids[bounds[i] : bounds[i + 1]] for i in range(len(texts))]
+        parts = [self.encode_whole(texts[i].as_py()) if whole[i] else ids[bounds[i] : bounds[i + 1]] for i in range(len(texts))]
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
 
+class WordEncoder(WordMemo):
+    """For tokenizer files that drop white space and split words from punctuation."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole_pattern = "|".join([*special, r"\p{M}", SEPARATOR])
+        self.mark = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids[0]
+
+    def encode_whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+        ids = self.encode_whole(f" {SEPARATOR} ".join(words))
+        first, *others = np.split(ids, np.flatnonzero(ids == self.mark))
+        return [first, *[p[1:] for p in others]]
+
+    def split(self, texts: pa.Array) -> pa.Array:
+        spaced = pc.replace_substring_regex(pc.ascii_lower(texts), r"([\p{L}\p{N}])([!-/:-@\[-`{-~])", r"\1 \2")
+        return pc.split_pattern(pc.replace_substring(spaced, "\n", " "), " ")
+
+
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of a tokenizer file, kept for all tasks of a Python worker."""
