@@ -265,6 +265,23 @@ CUT_ARROW = pa.schema([
 ])
 
 
+def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+    """``documents`` with repeated passages taken out of ``text``; every row and other column stays.
+
+    Where a passage ends inside a character, the rest of that character goes with it.
+    """
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [kept.decode("utf-8", "ignore") for kept in batch["kept"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["cut_id", "cut_text"])
+
+    cut = cut_repeats(documents, length).where("size(spans) > 0").mapInArrow(decode, "cut_id long, cut_text string")
+    cut = written_table(documents.sparkSession, cut.distinct(), "repeat-cut")
+    joined = documents.join(cut, F.col("doc_id") == F.col("cut_id"), "left")
+    return joined.withColumn("text", F.coalesce("cut_text", "text")).select(*documents.columns)
+
+
 def repeat_digest(documents: DataFrame, length: int = 400) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of ``documents``."""
     spark = documents.sparkSession

@@ -189,3 +189,18 @@ def near_duplicate_components(
     lowest = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     members = grouped.join(lowest, "component").select("fingerprint", "component_id")
     return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each_group(documents: DataFrame, words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """``documents`` without near duplicates: of each component the smallest ``doc_id`` stays.
+
+    Rows that share an id count as one document, of which one row stays.  Rows without an id all stay.
+    """
+    spark = documents.sparkSession
+    groups = near_duplicate_components(documents.select("doc_id", "text"), words_per_shingle, max_bits)
+    spare = written_table(spark, groups.where("doc_id <> component_id").select("doc_id").distinct(), "simhash-spare")
+    kept = documents.join(spare, "doc_id", "left_anti")
+    shared = written_table(spark, documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "simhash-shared-ids")
+    if shared.isEmpty():
+        return kept
+    return kept.join(shared, "doc_id", "left_anti").unionByName(kept.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id"]))

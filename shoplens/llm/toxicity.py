@@ -266,6 +266,17 @@ def score(documents: DataFrame, model: ToxicityModel, span_probability: float =
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCORED)
 
 
+def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``documents`` that score below ``threshold``, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows, _, marginals = model.marginals(tokens(batch["text"]))
+            yield batch.filter(pa.array(model.scores(rows, marginals, batch.num_rows) < threshold))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document's label is kept for testing: a fifth of all ids, by checksum."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
