@@ -53,7 +53,7 @@ class WordMemo:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids begin (with the end of the last)."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        texts = pc.fill_null(texts, "")
         whole = pc.match_substring_regex(texts, self.whole_pattern).to_numpy(zero_copy_only=False)
         split = self.split(pc.if_else(pa.array(whole), "", texts) if whole.any() else texts)
         words = split.flatten().dictionary_encode()

@@ -42,8 +42,10 @@ def test_words_give_the_ids_of_whole_texts():
 
 def test_real_documents_encode_alike(sf001):
     texts = pq.read_table(os.path.join(sf001, "documents.parquet"), columns=["text"])["text"].combine_chunks()
-    ids, bounds = WordEncoder(PATH).encode(texts)
-    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == whole(texts.to_pylist())
+    encoder = WordEncoder(PATH)
+    for part in (texts, texts.slice(300, 200)):
+        ids, bounds = encoder.encode(part)
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == whole(part.to_pylist())
 
 
 def test_token_files_hold_all_ids_in_order(spark, scratch):
