@@ -18,7 +18,8 @@ the bucket.  Three sorts follow each other, each on far fewer suffixes:
 3. the remaining starts near the ends of repeats, by exactly ``length`` bytes.  Starts
    settled in the second sort take part as witnesses, as their equals may not be settled.
 
-Within a slice of texts, equal suffixes are matched on the spot and only one of
+Texts that occur whole more than once are settled first, and one of each takes part in
+the search.  Within a slice of texts, equal suffixes are matched on the spot and only one of
 them is sent on, so a passage shared by a third of all texts stays small in its
 bucket.  Names depend on 64-bit hashes with a fixed random table; unequal strings
 share a name with a probability of about 2**-50.
@@ -37,7 +38,8 @@ from pyspark.sql import functions as F
 from shoplens.llm.texts import byte_array, slices
 from shoplens.session import written_table
 
-BUCKET_BYTES = 256 << 20
+SLICE_BYTES = 2 << 20
+BUCKET_BYTES = 4 << 20
 REFS = "doc_id long, at int, run int"
 REF = np.dtype([("doc", "<i8"), ("at", "<i4"), ("run", "<i4")])
 
@@ -107,7 +109,7 @@ def _sorted_repeats(texts: DataFrame, pick: Callable, length: int, run: int, buc
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = 0
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             data, bounds = byte_array(batch["text"])
             starts, witness, known = pick(batch, bounds)
             names = SuffixNames(data)(starts, length)
@@ -127,13 +129,12 @@ def _sorted_repeats(texts: DataFrame, pick: Callable, length: int, run: int, buc
             names = names[first]
             cuts = np.searchsorted(names >> shift, np.arange(buckets + 1, dtype=np.uint64))
             turn += 1
+            home = (turn * 7919 + int(ids[0])) % buckets  # local finds need no sorting; any bucket can pass them on
             parts = [[], [], [], [], []]
-            for b in range(buckets):
+            for b in np.union1d(np.flatnonzero(np.diff(cuts)), [home] if len(local) else []).astype(int).tolist():
                 i, j = cuts[b], cuts[b + 1]
-                home = len(local) and b == (turn * 7919 + int(ids[0] or 0)) % buckets
-                if i < j or home:
-                    for part, value in zip(parts, (b, names[i:j].tobytes(), _planes(doc[i:j]), _planes(at[i:j]), local.tobytes() if home else b"")):
-                        part.append(value)
+                for part, value in zip(parts, (b, names[i:j].tobytes(), _planes(doc[i:j]), _planes(at[i:j]), local.tobytes() if b == home else b"")):
+                    part.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(parts[0], pa.int32()), *[pa.array(p, pa.binary()) for p in parts[1:]]], ["bucket", "names", "doc", "at", "known"])
 
     def sort(table: pa.Table) -> pa.Table:
@@ -176,6 +177,13 @@ def _marked(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.cumsum(steps[:size]) > 0
 
 
+def _copied_texts(texts: DataFrame) -> DataFrame:
+    """``doc_id, first, n_bytes`` of texts that occur more than once, ``first`` being the smallest id of each."""
+    marked = texts.select("doc_id", F.md5("text").alias("digest"), F.octet_length("text").cast("long").alias("n_bytes"))
+    groups = marked.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    return marked.join(groups, "digest").select("doc_id", "first", "n_bytes").distinct()
+
+
 def repeated_starts(documents: DataFrame, length: int = 400, order: int = 7) -> tuple[DataFrame, DataFrame]:
     """Texts with possible repeats, and per text the starts of all strings that occur again.
 
@@ -190,7 +198,7 @@ def repeated_starts(documents: DataFrame, length: int = 400, order: int = 7) ->
     covered = np.isin(np.arange(period), residues)
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.octet_length("text") >= length)
     total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    buckets = 1 << max(4, (total // BUCKET_BYTES).bit_length() + 4)
+    buckets = 1 << max(4, (total // BUCKET_BYTES).bit_length())
     none = np.zeros(0, REF)
 
     def all_of(starts):
@@ -255,8 +263,17 @@ def cut_repeats(documents: DataFrame, length: int = 400, order: int = 7) -> Data
                 rows.append({"doc_id": doc, "n_bytes": len(own), "spans": spans, "kept": data[low:high][~own].tobytes()})
             yield pa.RecordBatch.from_pylist(rows, CUT_ARROW)
 
-    texts, starts = repeated_starts(documents, length, order)
-    return texts.join(starts, "doc_id").mapInArrow(cut, CUT)
+    def cut_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [{"doc_id": doc, "n_bytes": size, "spans": [{"start": 0, "end": size}], "kept": b""} for doc, size in zip(*(batch[c].to_pylist() for c in ("doc_id", "n_bytes")))]
+            yield pa.RecordBatch.from_pylist(rows, CUT_ARROW)
+
+    spark = documents.sparkSession
+    long_texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.octet_length("text") >= length)
+    copies = written_table(spark, _copied_texts(long_texts), "repeat-copies")
+    texts, starts = repeated_starts(long_texts.join(copies.where("doc_id <> first"), "doc_id", "left_anti"), length, order)
+    partly = texts.join(starts, "doc_id").join(copies, "doc_id", "left_anti").mapInArrow(cut, CUT)
+    return partly.union(copies.mapInArrow(cut_whole, CUT))
 
 
 CUT_ARROW = pa.schema([
