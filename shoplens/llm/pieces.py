@@ -92,11 +92,11 @@ class PieceEncoder(WordMemo):
     def encode_whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         batches = [" ".join(words[at : at + 250]) for at in range(0, len(words), 250)]
         encoded = self.tokenizer.encode_batch_fast(batches, add_special_tokens=False)
         ids = np.concatenate([np.array(e.ids, np.uint32) for e in encoded])
-        return np.split(ids, np.flatnonzero(self.opens[ids]))[1:]
+        return ids, np.append(np.flatnonzero(self.opens[ids]), len(ids))
 
     def split(self, texts: pa.Array) -> pa.Array:
         words = pc.split_pattern(texts, " ")

@@ -181,6 +181,7 @@ def _copied_texts(texts: DataFrame) -> DataFrame:
     """``doc_id, first, n_bytes`` of texts that occur more than once, ``first`` being the smallest id of each."""
     marked = texts.select("doc_id", F.md5("text").alias("digest"), F.octet_length("text").cast("long").alias("n_bytes"))
     groups = marked.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    groups = written_table(texts.sparkSession, groups, "repeat-copy-groups")  # a join with a stored table can split a hot digest
     return marked.join(groups, "digest").select("doc_id", "first", "n_bytes").distinct()
 
 

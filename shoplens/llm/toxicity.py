@@ -46,6 +46,18 @@ class Tokens:
     texts: np.ndarray
 
 
+def all_tokens(texts: pa.Array) -> Tokens:
+    """The tokens of many texts, taken slice by slice to keep per-byte arrays small."""
+    parts = [tokens(batch["text"]) for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])])] or [tokens(texts)]
+    words = np.cumsum([0, *(len(p.names) for p in parts)])
+    size = np.cumsum([0, *(p.texts[-1] for p in parts)])
+    join = lambda arrays: np.concatenate(list(arrays))
+    return Tokens(
+        join(p.names for p in parts), join(p.starts + s for p, s in zip(parts, size)), join(p.ends + s for p, s in zip(parts, size)),
+        np.append(join(p.bounds[:-1] + w for p, w in zip(parts, words)), words[-1]), np.append(join(p.texts[:-1] + s for p, s in zip(parts, size)), size[-1]),
+    )
+
+
 def tokens(texts: pa.Array) -> Tokens:
     data, bounds = byte_array(texts)
     inside = _WORD[data]
@@ -191,7 +203,7 @@ def train(texts: pa.Array, toxic: np.ndarray, min_texts: int = 5, rounds: int =
     A word is offending when at least ``min_texts`` different toxic texts use it and it is over
     20 times likelier there than elsewhere.  ``width`` cuts training sequences to words around each other.
     """
-    found = tokens(texts)
+    found = all_tokens(texts)
     text_of = np.repeat(np.arange(len(texts)), np.diff(found.bounds))
     names, number = np.unique(found.names, return_inverse=True)
     # Copies of one text say no more than one of them: texts that begin and end alike count once.

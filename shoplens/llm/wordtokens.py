@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 500_000
 SEPARATOR = "\x01"
 
 
@@ -31,24 +31,27 @@ class WordMemo:
     whole_pattern = ""
 
     def __init__(self) -> None:
-        self.memo: dict[str, np.ndarray] = {}
+        self.memo: dict[str, bytes] = {}  # a word's ids, as 32-bit integers
 
     def split(self, texts: pa.Array) -> pa.Array:
         raise NotImplementedError
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and where each word's ids begin (with the end of the last)."""
         raise NotImplementedError
 
     def encode_whole(self, text: str) -> np.ndarray:
         raise NotImplementedError
 
-    def _lookup(self, words: list[str]) -> list[np.ndarray]:
+    def _lookup(self, words: list[str]) -> list[bytes]:
         new = [w for w in words if w not in self.memo]
         if len(self.memo) + len(new) > MEMO_WORDS:
             self.memo, new = {}, words
         for at in range(0, len(new), 2000):
             some = new[at : at + 2000]
-            self.memo.update(zip(some, self.encode_words(some)))
+            ids, bounds = self.encode_words(some)
+            data, bounds = ids.tobytes(), (4 * bounds).tolist()
+            self.memo.update((word, data[a:b]) for word, a, b in zip(some, bounds, bounds[1:]))
         return [self.memo[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,8 +61,8 @@ class WordMemo:
         split = self.split(pc.if_else(pa.array(whole), "", texts) if whole.any() else texts)
         words = split.flatten().dictionary_encode()
         pieces = self._lookup(words.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        flat = np.concatenate([np.zeros(0, np.uint32), *pieces])
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+        flat = np.frombuffer(b"".join(pieces), np.uint32)
         begins = np.cumsum(sizes) - sizes
         order = words.indices.to_numpy()
         counts = sizes[order]
@@ -85,10 +88,10 @@ class WordEncoder(WordMemo):
     def encode_whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = self.encode_whole(f" {SEPARATOR} ".join(words))
-        first, *others = np.split(ids, np.flatnonzero(ids == self.mark))
-        return [first, *[p[1:] for p in others]]
+        marks = np.flatnonzero(ids == self.mark)
+        return np.delete(ids, marks), np.concatenate([[0], marks - np.arange(len(marks)), [len(ids) - len(marks)]])
 
     def split(self, texts: pa.Array) -> pa.Array:
         spaced = pc.replace_substring_regex(pc.ascii_lower(texts), r"([\p{L}\p{N}])([!-/:-@\[-`{-~])", r"\1 \2")
