@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.texts import slices
-from shoplens.llm.wordtokens import with_end, word_encoder
+from shoplens.llm.wordtokens import SLICE_BYTES, with_end, word_encoder
 from shoplens.session import written_table
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long, input_ids array<int>"
@@ -80,7 +80,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = word_encoder(tokenizer_path), Counter()
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             ids, bounds = with_end(*encoder.encode(batch["text"]), end_id)
             sizes = np.diff(bounds)
             counts = -(-sizes // capacity)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.texts import slices
-from shoplens.llm.wordtokens import with_end, word_encoder
+from shoplens.llm.wordtokens import SLICE_BYTES, with_end, word_encoder
 
 STORED = "part int, doc_id long, local_start long, n_tokens int, input_ids array<int>"
 
@@ -35,7 +35,7 @@ def write_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, total = word_encoder(tokenizer_path), 0
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             ids, bounds = with_end(*encoder.encode(batch["text"]), end_id)
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.view(np.int32)))
             sizes = pa.array(np.diff(bounds), pa.int32())
