@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from shoplens.llm.texts import slices
-from shoplens.llm.wordtokens import SLICE_BYTES, WordMemo
+from shoplens.llm.wordtokens import WordMemo
 
 MARKER = "▁"
 NORMAL, UNKNOWN, CONTROL, DEFINED, BYTE = 1, 2, 3, 4, 6
@@ -138,10 +138,10 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model_path)
-        for batch in slices(batches, SLICE_BYTES):
+        for batch in slices(batches):
             ids, bounds = encoder.encode(batch["text"])
-            reference = encoder.reference.encode(pc.fill_null(batch["text"], "").to_pylist())
-            same = [ids[a:b].tolist() == other for a, b, other in zip(bounds, bounds[1:], reference)]
+            texts = pc.fill_null(batch["text"], "")
+            same = [encoder.reference.encode(t.as_py()) == ids[a:b].tolist() for t, a, b in zip(texts, bounds, bounds[1:])]
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.view(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], lists, encoder.decode(ids, bounds).cast(pa.string()), pa.array(same, pa.bool_())],

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 800_000
 SLICE_BYTES = 8 << 20  # larger slices repeat more of their words
 SEPARATOR = "\x01"
 
