@@ -20,11 +20,11 @@ from shoplens.operators.orders import ORDER_STATUSES
 
 
 def customers_by_segment(customers: DataFrame) -> DataFrame:
-    return frequency(distinct_customers(customers), "customerSegment")
+    return frequency(distinct_customers(customers, "customerSegment"), "customerSegment")
 
 
 def customers_by_country(customers: DataFrame) -> DataFrame:
-    return frequency(distinct_customers(customers), "country")
+    return frequency(distinct_customers(customers, "country"), "country")
 
 
 def top_countries(customers: DataFrame, k: int = 10) -> DataFrame:
@@ -33,7 +33,7 @@ def top_countries(customers: DataFrame, k: int = 10) -> DataFrame:
 
 def top_country_by_credit(customers: DataFrame, k: int = 1) -> DataFrame:
     """Countries with the highest summed credit limit (exact to the cent)."""
-    return top_groups(distinct_customers(customers), "country", sum_cents("creditLimit"), "_cents", k).select(
+    return top_groups(distinct_customers(customers, "country", "creditLimit"), "country", sum_cents("creditLimit"), "_cents", k).select(
         "country", from_cents("_cents").alias("totalCreditLimit")
     )
 
@@ -41,7 +41,7 @@ def top_country_by_credit(customers: DataFrame, k: int = 1) -> DataFrame:
 def credit_by_segment(customers: DataFrame) -> DataFrame:
     """Per segment: customers with a limit, their mean and maximum limit at 2 places."""
     return (
-        distinct_customers(customers)
+        distinct_customers(customers, "customerSegment", "creditLimit")
         .groupBy("customerSegment")
         .agg(
             F.count("creditLimit").alias("count"),
@@ -60,7 +60,7 @@ def credit_by_segment(customers: DataFrame) -> DataFrame:
 
 def segment_share(customers: DataFrame, segment: str = "Enterprise") -> DataFrame:
     """Metric rows: all customers, customers of ``segment`` and their percentage."""
-    one_row = distinct_customers(customers).agg(
+    one_row = distinct_customers(customers, "customerSegment").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("customerSegment") == F.lit(segment)).alias("matching"),
     )
@@ -78,7 +78,7 @@ def segment_share(customers: DataFrame, segment: str = "Enterprise") -> DataFram
 def segment_contact_list(customers: DataFrame, segment: str = "Enterprise") -> DataFrame:
     """Contact list of one segment with the company name upper-cased."""
     return (
-        distinct_customers(customers)
+        distinct_customers(customers, "customerSegment", "customerName", "phone", "city", "country")
         .where(F.col("customerSegment") == F.lit(segment))
         .select("customerName", "phone", "city", "country", upper_name(F.col("customerName")).alias("customerNameUpper"))
     )
@@ -88,10 +88,8 @@ def customers_without_orders(customers: DataFrame, shop_orders: DataFrame) -> Da
     """Registered customers whose number appears on no order version."""
     ordering = shop_orders.where(F.col("customerNumber").isNotNull()).select("customerNumber").distinct()
     return (
-        distinct_customers(customers)
-        .select("customerNumber", "customerName", "country")
+        distinct_customers(customers, "customerName", "country")
         .join(ordering, "customerNumber", "left_anti")
-        .orderBy("customerNumber")
     )
 
 
@@ -162,7 +160,7 @@ def customer_cohort_retention(shop_orders: DataFrame) -> DataFrame:
 
 def _customer_facts(customers: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Per-customer order totals matched to the register (unmatched customers drop out)."""
-    return customer_order_totals(shop_orders).join(distinct_customers(customers), "customerNumber", "inner")
+    return customer_order_totals(shop_orders).join(distinct_customers(customers, "customerName", "country"), "customerNumber", "inner")
 
 
 def revenue_by_country(customers: DataFrame, shop_orders: DataFrame) -> DataFrame:
@@ -203,7 +201,7 @@ def segment_status_matrix(customers: DataFrame, shop_orders: DataFrame) -> DataF
             F.count_if(F.coalesce(~known, F.lit(True))).alias("other_status"),
         )
     )
-    segments = distinct_customers(customers).select("customerNumber", "customerSegment")
+    segments = distinct_customers(customers, "customerSegment")
     columns = list(ORDER_STATUSES) + ["other_status"]
     return (
         per_customer.join(segments, "customerNumber", "inner")

@@ -35,15 +35,18 @@ def current_order_records(shop_orders: DataFrame) -> DataFrame:
     return current_orders(shop_orders).select(*ORDER_COLUMNS)
 
 
-def distinct_customers(customers: DataFrame) -> DataFrame:
-    """One row per customerNumber.
+def distinct_customers(customers: DataFrame, *columns: str) -> DataFrame:
+    """One row per customerNumber, with it and ``columns`` (all columns if none are named).
 
-    Rows sharing a customerNumber are identical, so a whole-row distinct is the
-    same as a per-key one and plans as a hash aggregate with map-side combine.
+    Rows sharing a customerNumber are identical, so a distinct over the key and the wanted
+    columns is enough; the others are then neither read nor shuffled.
     """
-    return customers.distinct()
+    return (customers.select("customerNumber", *columns) if columns else customers).distinct()
 
 
-def distinct_lines(order_lines: DataFrame) -> DataFrame:
-    """One row per (orderNumber, orderLineNumber); repeated lines are identical copies."""
-    return order_lines.distinct()
+def distinct_lines(order_lines: DataFrame, *columns: str) -> DataFrame:
+    """One row per (orderNumber, orderLineNumber), with them and ``columns`` (all if none are named).
+
+    Repeated lines are identical copies.
+    """
+    return (order_lines.select("orderNumber", "orderLineNumber", *columns) if columns else order_lines).distinct()

@@ -23,7 +23,7 @@ from shoplens.operators.frequency import rank_within
 
 def valid_orders(shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Current orders whose customerNumber is registered: (orderNumber, orderDate, status, customerNumber)."""
-    registered = distinct_customers(customers).select("customerNumber")
+    registered = customers.select("customerNumber").distinct()
     return (
         current_order_records(shop_orders)
         .where(F.col("customerNumber").isNotNull())
@@ -36,12 +36,10 @@ def enriched_order_lines(
     order_lines: DataFrame, products: DataFrame, shop_orders: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Each distinct line with its product, current order and customer; unmatched lines drop out."""
-    lines = distinct_lines(order_lines).select(
-        "orderNumber", "orderLineNumber", "productCode", "quantityOrdered", "priceEach"
-    )
+    lines = distinct_lines(order_lines, "productCode", "quantityOrdered", "priceEach")
     orders = current_order_records(shop_orders).select("orderNumber", "orderDate", "status", "customerNumber")
     catalogue = products.select("productCode", "productName", "productCategory")
-    register = distinct_customers(customers).select("customerNumber", "customerName", "country")
+    register = distinct_customers(customers, "customerName", "country")
     return (
         lines.join(orders, "orderNumber", "inner")
         .join(catalogue, "productCode", "inner")
@@ -66,7 +64,7 @@ def enriched_order_lines(
 def _lines_of_valid_orders(order_lines: DataFrame, shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct lines with a non-NULL productCode whose order is current and registered."""
     return (
-        distinct_lines(order_lines)
+        distinct_lines(order_lines, "productCode", "quantityOrdered", "priceEach")
         .where(F.col("productCode").isNotNull())
         .select("orderNumber", "productCode", "quantityOrdered", "priceEach")
         .join(valid_orders(shop_orders, customers).select("orderNumber"), "orderNumber", "left_semi")
@@ -134,7 +132,7 @@ def revenue_by_category_month(order_lines: DataFrame, products: DataFrame, shop_
         order_month(F.col("orderDate")).alias("orderMonth"),
     )
     per_product_month = (
-        distinct_lines(order_lines)
+        distinct_lines(order_lines, "productCode", "quantityOrdered", "priceEach")
         .where(F.col("productCode").isNotNull())
         .join(orders, "orderNumber", "inner")
         .groupBy("productCode", "orderYear", "orderMonth")
@@ -155,7 +153,7 @@ def revenue_by_category_month(order_lines: DataFrame, products: DataFrame, shop_
 def order_total_reconciliation(shop_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Each current order with lines: recorded total against the sum of quantity x price."""
     per_order = (
-        distinct_lines(order_lines)
+        distinct_lines(order_lines, "quantityOrdered", "priceEach")
         .groupBy("orderNumber")
         .agg(
             F.coalesce(F.sum(F.col("quantityOrdered").cast("long") * cents("priceEach")), F.lit(0)).alias("_line_cents"),
@@ -179,7 +177,7 @@ def order_total_reconciliation(shop_orders: DataFrame, order_lines: DataFrame) -
 def top_products_per_category(order_lines: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
     """The k best-selling products of each category by line revenue (quantity x price)."""
     per_product = (
-        distinct_lines(order_lines)
+        distinct_lines(order_lines, "productCode", "quantityOrdered", "priceEach")
         .where(F.col("productCode").isNotNull())
         .groupBy("productCode")
         .agg(

@@ -180,7 +180,8 @@ def order_count_rollup(shop_orders: DataFrame) -> DataFrame:
     """Counts and revenue per (year, month), per year and overall, in one aggregation.
 
     ``rollup`` computes all three levels from one shuffle; ``grouping_id``
-    tells a NULL produced by the rollup from a NULL order date.
+    tells a NULL produced by the rollup from a NULL order date.  An empty row added
+    to the few rolled-up ones keeps the overall level when there are no orders.
     """
     gid = F.grouping_id()
     return (
@@ -189,6 +190,9 @@ def order_count_rollup(shop_orders: DataFrame) -> DataFrame:
         .withColumn("orderMonth", order_month(F.col("orderDate")))
         .rollup("orderYear", "orderMonth")
         .agg(F.count(F.lit(1)).alias("order_count"), sum_cents("totalAmount").alias("_cents"), gid.alias("_gid"))
+        .union(shop_orders.sparkSession.range(1).selectExpr("int(null)", "int(null)", "0L", "bigint(null)", "3L"))
+        .groupBy("orderYear", "orderMonth", "_gid")
+        .agg(F.sum("order_count").alias("order_count"), F.sum("_cents").alias("_cents"))
         .select(
             F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2).cast("int").alias("level"),
             "orderYear",

@@ -1,70 +1,59 @@
 """Maintaining a current-orders table: one row per orderNumber, latest arrival wins.
 
-The table is Parquet partitioned by a hash bucket of orderNumber.  Merging a
-batch rewrites only the buckets the batch touches (dynamic partition
-overwrite), so the cost of a merge follows the batch, not the table.  Merging
-is idempotent and order-free - "latest ingestedAt wins" gives the same table
-whether the feed arrives in one pass or many batches, and re-applying a batch
-after a failure changes nothing.
+Every batch of arrivals is stored in a folder of its own, so a batch costs what it holds
+and storing it again replaces only itself.  Folding merges the batches that came since the
+newest version of the table into a new version.  A version counts once Spark has marked it
+complete and is never changed afterwards, so a job that dies half-way leaves the table as it
+was, and the next fold starts over.  "Latest ingestedAt wins" gives the same table whether
+the feed arrives in one pass or in many batches.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.operators.dedup import latest_per_key
 from shoplens.schemas import ORDERS
 
-BUCKET = "bucket"
 
+def _complete(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the finished ``n=<number>`` folders below ``folder``, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(path):
+        return []
+    found = [s.getPath() for s in system.listStatus(path) if s.getPath().getName().startswith("n=")]
+    return sorted(int(p.getName()[2:]) for p in found if system.exists(p.suffix("/_SUCCESS")))
 
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("orderNumber"), F.lit(buckets)).cast("int"))
 
+def store_arrivals(arrivals: DataFrame, table_path: str, batch: int) -> None:
+    """Store feed rows (eight order columns) as batch number ``batch``; the same number replaces itself."""
+    arrivals.select(*ORDERS.fieldNames()).write.mode("overwrite").parquet(f"{table_path}/arrivals/n={batch}")
 
-def read_current_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The maintained table (eight order columns), or ``None`` when it does not exist yet."""
-    try:
-        df = spark.read.parquet(table_path)
-        df.schema
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in (exc.getCondition() or "") or "UNABLE_TO_INFER_SCHEMA" in (exc.getCondition() or ""):
-            return None
-        raise
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in ORDERS.fields])
 
+def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest complete version of the table; no rows if there is none yet."""
+    versions = _complete(spark, f"{table_path}/current")
+    if not versions:
+        return spark.createDataFrame([], ORDERS)
+    return spark.read.schema(ORDERS).parquet(f"{table_path}/current/n={versions[-1]}")
 
-def merge_into_current(spark: SparkSession, table_path: str, arrivals: DataFrame, buckets: int = 64) -> DataFrame:
-    """Merge feed rows (eight order columns) into the table at ``table_path``.
 
-    Returns the rewritten buckets' rows (with their ``bucket``), so that
-    per-bucket summaries can be refreshed from exactly what changed.  The
-    merged rows are checkpointed before they are written back, so the write
-    never reads the files it replaces.  ``buckets`` must stay the same for the
-    life of a table.
-    """
-    incoming = _bucketed(latest_per_key(arrivals.select(*ORDERS.fieldNames()), "orderNumber", "ingestedAt"), buckets)
-    existing = read_current_table(spark, table_path)
-    if existing is None:
-        merged = incoming
-    else:
-        # At most ``buckets`` ids, so collecting them is bounded; as a literal
-        # filter on the partition column they prune the scan to those buckets.
-        touched = [r[0] for r in _bucketed(arrivals.select("orderNumber"), buckets).select(BUCKET).distinct().collect()]
-        old = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
-        old = old.select(*[F.col(f.name).cast(f.dataType) for f in ORDERS.fields], F.col(BUCKET).cast("int"))
-        merged = latest_per_key(old.unionByName(incoming), "orderNumber", "ingestedAt")
-    merged = merged.checkpoint()
-    write_buckets(merged, table_path)
-    return merged
-
-
-def write_buckets(df: DataFrame, path: str) -> None:
-    """Replace only the buckets present in ``df`` (dynamic partition overwrite).
+def fold_arrivals(spark: SparkSession, table_path: str) -> DataFrame:
+    """Merge all batches that are newer than the table into a new version of it, and return it.
 
-    Rows are first gathered per bucket so each bucket is written as one file
-    rather than one file per task.
+    A version has the number of the last batch in it.  Older versions stay for their readers.
     """
-    df.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    versions = _complete(spark, f"{table_path}/current")
+    batches = [n for n in _complete(spark, f"{table_path}/arrivals") if not versions or n > versions[-1]]
+    if batches:
+        new = spark.read.schema(ORDERS).parquet(*[f"{table_path}/arrivals/n={n}" for n in batches])
+        merged = latest_per_key(read_current_table(spark, table_path).unionByName(new), "orderNumber", "ingestedAt")
+        merged.write.mode("overwrite").parquet(f"{table_path}/current/n={batches[-1]}")
+    return read_current_table(spark, table_path)
+
+
+def merge_into_current(spark: SparkSession, table_path: str, arrivals: DataFrame) -> DataFrame:
+    """Store one more batch of feed rows, fold it in and return the table."""
+    store_arrivals(arrivals, table_path, max([-1, *_complete(spark, f"{table_path}/arrivals")]) + 1)
+    return fold_arrivals(spark, table_path)

@@ -20,7 +20,7 @@ from shoplens.operators import quality
 from shoplens.operators import summary
 from shoplens.operators.dedup import current_order_records, current_orders, distinct_customers
 from shoplens.operators.metrics import report_rows
-from shoplens.operators.upsert import merge_into_current, read_current_table
+from shoplens.operators.upsert import merge_into_current
 from shoplens.schemas import CUSTOMERS, ORDER_RECORD
 from shoplens.session import fresh_work_dir
 from shoplens.sources import files
@@ -233,5 +233,4 @@ def landing_orders_ingest(spark: SparkSession, folder: str, out_dir: str | None
 def orders_latest_upsert(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
     """Merge the order feed into the maintained current-orders table and return the table."""
     table = table_dir or fresh_work_dir(spark, "current_orders")
-    merge_into_current(spark, table, Shop(spark, folder).orders)
-    return read_current_table(spark, table)
+    return merge_into_current(spark, table, Shop(spark, folder).orders)

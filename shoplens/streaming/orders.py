@@ -1,13 +1,12 @@
 """Keeping current orders, and summaries of them, up to date from the order feed as a stream.
 
-The feed arrives as Parquet files in a folder.  Each micro-batch is merged into
-a bucketed current-orders table (latest ``ingestedAt`` per orderNumber wins),
-and per-bucket summaries are recomputed for the buckets the batch touched.
-
-Restarts.  Stream progress lives in the checkpoint folder; after a failure the
-last batch may run again.  Every write replaces whole buckets with values that
-depend only on the data, so a replay leaves the same tables: no row is lost or
-counted twice however often the stream is stopped and restarted.
+The feed arrives as Parquet files in a folder.  Each micro-batch only stores its arrivals;
+they are folded into the current-orders table once a run, or every so many batches while a
+stream runs on.  Summaries are taken from that table.
+
+Restarts.  Stream progress lives in the checkpoint folder; after a failure the last batch may
+run again.  It then replaces its own arrivals, and a fold that was cut short is done again from
+the last complete version: no row is lost or counted twice however often the stream stops.
 """
 
 from __future__ import annotations
@@ -20,25 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.dates import MICROS_PER_DAY, micros_since_day_start, order_month
 from shoplens.functions.money import from_cents, sum_cents
-from shoplens.operators.upsert import BUCKET, merge_into_current, read_current_table, write_buckets
+from shoplens.operators.upsert import fold_arrivals, store_arrivals
 from shoplens.schemas import ORDERS
 
-# A per-bucket summary: a function of the touched buckets' current rows (which
-# carry ``bucket``) returning rows that also carry ``bucket``.
-BucketSummary = Callable[[DataFrame], DataFrame]
-
-
-def month_counts_by_bucket(current: DataFrame) -> DataFrame:
-    return current.groupBy(BUCKET, order_month(F.col("orderDate")).alias("orderMonth")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
-
-
-def daily_revenue_by_bucket(current: DataFrame) -> DataFrame:
-    return current.groupBy(BUCKET, "orderDate").agg(
-        F.count(F.lit(1)).alias("order_count"), sum_cents("totalAmount").alias("revenue_cents")
-    )
-
 
 def on_time(feed: DataFrame, within_days: int = 31) -> DataFrame:
     """Rows with an order date that reached the feed before orderDate + ``within_days`` (00:00 UTC)."""
@@ -51,84 +34,56 @@ def start_current_orders_stream(
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    summaries: dict[str, BucketSummary] | None = None,
     row_filter: Callable[[DataFrame], DataFrame] | None = None,
     files_per_batch: int = 1,
-    buckets: int = 64,
+    fold_every: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream that maintains ``table_dir/current`` and ``table_dir/<summary>``.
+    """Start the stream that stores arrivals for the current-orders table in ``table_dir``.
 
-    ``available_now`` processes what has arrived and stops (a scheduled
-    catch-up run); otherwise the query keeps running on new files.
+    ``available_now`` processes what has arrived and stops (a scheduled catch-up run, after which
+    the caller folds); otherwise the query keeps running on new files.
     """
     feed = spark.readStream.schema(ORDERS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     if row_filter is not None:
         feed = row_filter(feed)
-    current_path = f"{table_dir}/current"
-    summary_fns = dict(summaries or {})
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        changed = merge_into_current(session, current_path, batch, buckets)
-        for name, fn in summary_fns.items():
-            write_buckets(fn(changed), f"{table_dir}/{name}")
+        store_arrivals(batch, table_dir, batch_id)
+        if batch_id % fold_every == fold_every - 1:
+            fold_arrivals(batch.sparkSession, table_dir)
 
     writer = feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_current_table(spark, f"{table_dir}/current")
-
-
-def read_month_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Orders per month number (years pooled) from the maintained per-bucket counts."""
-    return (
-        spark.read.parquet(f"{table_dir}/orders_by_month")
-        .groupBy("orderMonth")
-        .agg(F.sum("count").cast("long").alias("count"))
-        .select(F.col("orderMonth").cast("int").alias("orderMonth"), "count")
-        .orderBy(F.col("orderMonth").asc_nulls_last())
-    )
-
-
-def read_daily_revenue(spark: SparkSession, table_dir: str) -> DataFrame:
-    return (
-        spark.read.parquet(f"{table_dir}/daily_revenue")
-        .groupBy("orderDate")
-        .agg(F.sum("order_count").cast("long").alias("order_count"), F.sum("revenue_cents").alias("_cents"))
-        .select("orderDate", "order_count", from_cents("_cents").alias("revenue"))
-        .orderBy("orderDate")
-    )
-
-
 def run_to_completion(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def order_ingest(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def order_ingest(
+    spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1,
+    row_filter: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Catch the current-orders table up with the feed files; return the table."""
-    run_to_completion(start_current_orders_stream(spark, source_dir, f"{work_dir}/tables", f"{work_dir}/checkpoint",
-                                                  files_per_batch=files_per_batch))
-    return read_current(spark, f"{work_dir}/tables")
+    table = f"{work_dir}/tables"
+    run_to_completion(start_current_orders_stream(
+        spark, source_dir, table, f"{work_dir}/checkpoint", row_filter=row_filter, files_per_batch=files_per_batch))
+    return fold_arrivals(spark, table)
 
 
 def orders_by_month(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Catch up the per-month order counts of current orders; return them."""
-    run_to_completion(start_current_orders_stream(
-        spark, source_dir, f"{work_dir}/tables", f"{work_dir}/checkpoint",
-        summaries={"orders_by_month": month_counts_by_bucket}, files_per_batch=files_per_batch))
-    return read_month_counts(spark, f"{work_dir}/tables")
+    """Orders per month number (years pooled), after catching up with the feed files."""
+    current = order_ingest(spark, source_dir, work_dir, files_per_batch)
+    months = current.groupBy(order_month(F.col("orderDate")).cast("int").alias("orderMonth"))
+    return months.agg(F.count(F.lit(1)).alias("count")).orderBy(F.col("orderMonth").asc_nulls_last())
 
 
 def daily_revenue(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1, within_days: int = 31) -> DataFrame:
-    """Catch up daily order counts and revenue of on-time current orders; return them."""
-    run_to_completion(start_current_orders_stream(
-        spark, source_dir, f"{work_dir}/tables", f"{work_dir}/checkpoint",
-        summaries={"daily_revenue": daily_revenue_by_bucket}, row_filter=lambda df: on_time(df, within_days),
-        files_per_batch=files_per_batch))
-    return read_daily_revenue(spark, f"{work_dir}/tables")
+    """Daily count and revenue of current orders among on-time rows, after catching up with the feed files."""
+    current = order_ingest(spark, source_dir, work_dir, files_per_batch, lambda feed: on_time(feed, within_days))
+    days = current.groupBy("orderDate").agg(F.count(F.lit(1)).alias("order_count"), sum_cents("totalAmount").alias("_cents"))
+    return days.select("orderDate", "order_count", from_cents("_cents").alias("revenue")).orderBy("orderDate")

@@ -85,20 +85,22 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
     parts = [p for p in _write_feed(spark, sf001, staged) if p.startswith("arrival=")]
     source = tmp_path / "source"
     source.mkdir()
-    work = str(tmp_path / "work")
+    work = tmp_path / "work"
     half = len(parts) // 2
     for chunk in (parts[:half], parts[half:]):
         for p in chunk:
             os.symlink(os.path.join(staged, p), source / p)
         stream.run_to_completion(stream.start_current_orders_stream(
             spark, str(source), f"{work}/tables", f"{work}/checkpoint",
-            summaries={"orders_by_month": stream.month_counts_by_bucket}, files_per_batch=2, buckets=8))
+            files_per_batch=2))
     # a third run with nothing new changes nothing
     stream.run_to_completion(stream.start_current_orders_stream(
         spark, str(source), f"{work}/tables", f"{work}/checkpoint",
-        summaries={"orders_by_month": stream.month_counts_by_bucket}, files_per_batch=2, buckets=8))
-    assert_same_rows(stream.read_current(spark, f"{work}/tables"), sf001, SQL["streaming_order_ingest_restartable"])
-    assert_same_rows(stream.read_month_counts(spark, f"{work}/tables"), sf001, SQL["streaming_orders_by_month"])
+        files_per_batch=2))
+    assert not (work / "tables" / "current").exists()  # batches alone never rewrite the table
+    assert_same_rows(stream.order_ingest(spark, str(source), str(work)), sf001, SQL["streaming_order_ingest_restartable"])
+    assert_same_rows(stream.orders_by_month(spark, str(source), str(work)), sf001, SQL["streaming_orders_by_month"])
+    assert len(list((work / "tables" / "current").iterdir())) == 1
 
 
 def test_stream_daily_revenue_ignores_late_rows(spark, sf001, tmp_path):

@@ -33,3 +33,8 @@ def test_no_python_evaluation_in_analytic_jobs(spark, sf001):
 def test_aggregates_combine_map_side_before_joining_dimensions(spark, sf001):
     text = plan(analytics.revenue_by_product(spark, sf001))
     assert "partial_sum" in text
+
+
+def test_removing_repeats_reads_only_needed_columns(spark, sf001):
+    text = plan(analytics.customers_by_segment(spark, sf001))
+    assert "ReadSchema: struct<customerNumber:bigint,customerSegment:string>" in text

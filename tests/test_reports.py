@@ -115,7 +115,22 @@ def test_upsert_in_batches_equals_one_pass(spark, sf001, tmp_path):
             part = part.where(F.col("ingestedAt") >= F.lit(lo).cast("timestamp"))
         if hi:
             part = part.where(F.col("ingestedAt") < F.lit(hi).cast("timestamp"))
-        merge_into_current(spark, table, part, buckets=8)
+        merge_into_current(spark, table, part)
     # applying the last batch again changes nothing
-    merge_into_current(spark, table, feed.where(F.col("ingestedAt") >= F.lit(cuts[-1]).cast("timestamp")), buckets=8)
+    merge_into_current(spark, table, feed.where(F.col("ingestedAt") >= F.lit(cuts[-1]).cast("timestamp")))
     assert_same_rows(read_current_table(spark, table), sf001, SQL["orders_latest_upsert"])
+
+
+def test_interrupted_fold_loses_nothing(spark, sf001, tmp_path):
+    from shoplens.operators.upsert import fold_arrivals, merge_into_current, read_current_table, store_arrivals
+    from shoplens.sources.tables import read_table
+
+    feed = read_table(spark, sf001, "shop_orders")
+    table = tmp_path / "orders"
+    before = merge_into_current(spark, str(table), feed.where("orderNumber % 2 = 0")).count()
+    store_arrivals(feed.where("orderNumber % 2 = 1"), str(table), 1)
+    half = table / "current" / "n=1"  # what a fold leaves that was killed while writing
+    half.mkdir()
+    (half / "part-00000.parquet").write_bytes(b"cut short")
+    assert read_current_table(spark, str(table)).count() == before
+    assert_same_rows(fold_arrivals(spark, str(table)), sf001, SQL["orders_latest_upsert"])
