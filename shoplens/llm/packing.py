@@ -99,6 +99,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096
                 batch["doc_id"].take(pa.array(rows)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(sums, pa.int64()),
                 batch["part"].take(pa.array(rows)), pa.array(places, pa.int64()), lists,
             ], PIECE_NAMES)
+        encoder.shrink()
 
     numbered = documents.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("part"))
     return numbered.mapInArrow(run, PIECES)

@@ -17,7 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 800_000
+from shoplens.llm.texts import release_memory
+
+MEMO_WORDS = 200_000
 SLICE_BYTES = 4 << 20
 SEPARATOR = "\x01"
 
@@ -33,6 +35,7 @@ class WordMemo:
 
     def __init__(self) -> None:
         self.memo: dict[str, bytes] = {}  # a word's ids, as 32-bit integers
+        self.earlier: dict[str, bytes] = {}  # the memo before this one
 
     def split(self, texts: pa.Array) -> pa.Array:
         raise NotImplementedError
@@ -45,15 +48,32 @@ class WordMemo:
         raise NotImplementedError
 
     def _lookup(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.memo]
-        if len(self.memo) + len(new) > MEMO_WORDS:
-            self.memo, new = {}, words
+        """Ids of distinct words.
+
+        A full memo becomes the earlier one, from which words move on when they are used
+        again; so common words stay and rare ones are forgotten.
+        """
+        if len(self.memo) > MEMO_WORDS:
+            self.memo, self.earlier = {}, self.memo
+        memo, earlier = self.memo, self.earlier
+        new = []
+        for word in words:
+            if word not in memo:
+                if word in earlier:
+                    memo[word] = earlier.pop(word)
+                else:
+                    new.append(word)
         for at in range(0, len(new), 2000):
             some = new[at : at + 2000]
             ids, bounds = self.encode_words(some)
             data, bounds = ids.tobytes(), (4 * bounds).tolist()
-            self.memo.update((word, data[a:b]) for word, a, b in zip(some, bounds, bounds[1:]))
-        return [self.memo[w] for w in words]
+            memo.update((word, data[a:b]) for word, a, b in zip(some, bounds, bounds[1:]))
+        return [memo[w] for w in words]
+
+    def shrink(self) -> None:
+        """Forget rarely used words; called when a task ends, as the worker goes on to other work."""
+        self.earlier = {}
+        release_memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids begin (with the end of the last)."""
