@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.labels import upper_name
-from shoplens.functions.money import from_cents, mean_half_up, mean_unrounded, round_money, sum_cents
+from shoplens.functions.money import cents, from_cents, mean_half_up, mean_unrounded, round_money, sum_cents
 from shoplens.operators.dedup import current_order_records, distinct_customers
 from shoplens.operators.frequency import frequency, rank_within, top_groups
 from shoplens.operators.metrics import metric_rows
 from shoplens.operators.orders import ORDER_STATUSES
+from shoplens.session import written_table
 
 
 def customers_by_segment(customers: DataFrame) -> DataFrame:
@@ -93,10 +94,13 @@ def customers_without_orders(customers: DataFrame, shop_orders: DataFrame) -> Da
     )
 
 
-def customer_order_totals(shop_orders: DataFrame) -> DataFrame:
-    """Per non-NULL customerNumber of current orders: order count, spend cents, priced orders, dates."""
+def customer_order_totals(shop_orders: DataFrame, current: bool = False) -> DataFrame:
+    """Per non-NULL customerNumber of current orders: order count, spend cents, priced orders, dates.
+
+    ``current`` tells that ``shop_orders`` holds current orders already.
+    """
     return (
-        current_order_records(shop_orders)
+        (shop_orders if current else current_order_records(shop_orders))
         .where(F.col("customerNumber").isNotNull())
         .groupBy("customerNumber")
         .agg(
@@ -237,3 +241,46 @@ def orders_with_customers(shop_orders: DataFrame, customers: DataFrame) -> DataF
         "creditLimit",
         "customerSegment",
     )
+
+
+def credit_limit_breaches(
+    customers: DataFrame, shop_orders: DataFrame, open_statuses: tuple[str, ...] = ("Pending", "Processing")
+) -> DataFrame:
+    """Customers whose open current orders add up to more than their credit limit."""
+    open_orders = (
+        current_order_records(shop_orders)
+        .where(F.col("status").isin(*open_statuses))
+        .groupBy("customerNumber")
+        .agg(F.count(F.lit(1)).alias("open_orders"), F.coalesce(sum_cents("totalAmount"), F.lit(0)).alias("_cents"))
+    )
+    return (
+        distinct_customers(customers, "customerName", "creditLimit")
+        .join(open_orders, "customerNumber")
+        .where(F.col("_cents") > cents("creditLimit"))
+        .select(
+            "customerNumber", "customerName", "creditLimit", "open_orders",
+            from_cents("_cents").alias("open_amount"), from_cents(F.col("_cents") - cents("creditLimit")).alias("excess"),
+        )
+    )
+
+
+def customer_lifetime_value(shop_orders: DataFrame, horizon_days: int = 365, prior_days: float = 60.0) -> DataFrame:
+    """Orders and spend to expect of each customer in the ``horizon_days`` after the latest order date.
+
+    A customer orders at their rate so far (``prior_days`` tempers the rate of new ones) for as
+    long as they stay.  The longer their silence compared with the time they were active, and
+    the more orders would have fallen into it, the likelier they have left.
+    """
+    totals = written_table(
+        shop_orders.sparkSession, customer_order_totals(current_order_records(shop_orders).where("orderDate IS NOT NULL"), current=True), "customer-totals"
+    )
+    latest = totals.agg(F.max("last_order_date")).scalar()
+    orders = F.col("order_count").cast("double")
+    observed = F.datediff(latest, "first_order_date") + F.lit(prior_days)
+    active = F.datediff("last_order_date", "first_order_date") + F.lit(prior_days)
+    stayed = 1 / (1 + F.pow(observed / active, orders) / (orders + 1))
+    return totals.select(
+        "customerNumber", "order_count", "first_order_date", "last_order_date",
+        mean_unrounded("spend_cents", "priced_orders").alias("avg_order_value"),
+        (F.lit(float(horizon_days)) * orders / observed * stayed).alias("expected_orders"),
+    ).withColumn("projected_spend", F.col("expected_orders") * F.col("avg_order_value"))

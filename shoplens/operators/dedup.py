@@ -47,6 +47,8 @@ def distinct_customers(customers: DataFrame, *columns: str) -> DataFrame:
 def distinct_lines(order_lines: DataFrame, *columns: str) -> DataFrame:
     """One row per (orderNumber, orderLineNumber), with them and ``columns`` (all if none are named).
 
-    Repeated lines are identical copies.
+    Repeated lines are identical copies.  Lines are shuffled by order alone, which also serves
+    a join or grouping by order that follows.
     """
-    return (order_lines.select("orderNumber", "orderLineNumber", *columns) if columns else order_lines).distinct()
+    lines = order_lines.select("orderNumber", "orderLineNumber", *columns) if columns else order_lines
+    return lines.repartition("orderNumber").distinct()

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.keys import name_key, phone_key
+from shoplens.functions.money import from_cents
+from shoplens.operators.customers import customer_order_totals
 from shoplens.operators.dedup import distinct_customers
 from shoplens.session import written_table
 
@@ -88,3 +90,27 @@ def customer_duplicate_groups(customers: DataFrame) -> DataFrame:
     return components.join(sizes.where("group_size >= 2"), "component").select(
         F.col("node").alias("customerNumber"), F.col("component").alias("group_id"), "group_size"
     )
+
+
+def master_numbers(customers: DataFrame) -> DataFrame:
+    """``customerNumber, master``: the smallest number of the firm behind each customer number."""
+    groups = connected_components(customer_link_keys(customers))
+    numbers = customers.select("customerNumber").distinct()
+    return numbers.join(groups.withColumnRenamed("node", "customerNumber"), "customerNumber", "left").select(
+        "customerNumber", F.coalesce("component", "customerNumber").alias("master")
+    )
+
+
+def customer_master(customers: DataFrame, shop_orders: DataFrame, masters: DataFrame) -> DataFrame:
+    """One record per firm, with the current orders of all its customer numbers.
+
+    Each detail comes from the firm's smallest number that has it.
+    """
+    details = ["customerName", "phone", "country", "customerSegment"]
+    totals = customer_order_totals(shop_orders).select("customerNumber", "order_count", "spend_cents")
+    known = distinct_customers(customers, *details).join(masters, "customerNumber").join(totals, "customerNumber", "left")
+    first = [F.min(F.when(F.col(c).isNotNull(), F.struct("customerNumber", c)))[c].alias(c) for c in details]
+    firms = known.groupBy("master").agg(
+        F.count(F.lit(1)).alias("registrations"), *first, F.coalesce(F.sum("order_count"), F.lit(0)).alias("order_count"), F.sum("spend_cents").alias("_cents")
+    )
+    return firms.select(F.col("master").alias("customerNumber"), "registrations", *details, "order_count", from_cents("_cents").alias("total_spend"))

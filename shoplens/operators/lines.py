@@ -12,13 +12,14 @@ only then matched to the catalogue - one row per product on each side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import order_month, order_year
 from shoplens.functions.money import cents, from_cents, mean_unrounded, sum_cents
 from shoplens.operators.dedup import current_order_records, distinct_customers, distinct_lines
 from shoplens.operators.frequency import rank_within
+from shoplens.session import written_table
 
 
 def valid_orders(shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -245,3 +246,87 @@ def approx_top_products(order_lines: DataFrame, min_share: float = 0.01) -> Data
         .select("productCode", "line_count")
         .orderBy(F.col("line_count").desc(), "productCode")
     )
+
+
+def product_abc_classes(products: DataFrame, order_lines: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """Every product's sales, its rank by them, and class A, B or C by the share of all better ones.
+
+    Running totals over the whole catalogue would gather it in one task.  Products are dealt out
+    by ranges of revenue instead; each range adds the totals of the ranges before it.
+    """
+    sales = (
+        distinct_lines(order_lines, "productCode", "quantityOrdered", "priceEach")
+        .groupBy("productCode")
+        .agg(F.sum(F.col("quantityOrdered") * cents("priceEach")).alias("_sold"))
+    )
+    revenue = products.select("productCode").join(sales, "productCode", "left").select("productCode", F.coalesce("_sold", F.lit(0)).alias("_cents"))
+    order = [F.col("_cents").desc(), F.col("productCode")]
+    ranges = written_table(
+        products.sparkSession, revenue.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "product-revenue"
+    )
+    sums = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.sum("_cents").alias("_sum"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = sums.select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_ranks"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_sum").over(Window.partitionBy(F.lit(1))).alias("_total"),
+    )
+    within = Window.partitionBy("_range").orderBy(*order)
+    summed = F.col("_before") + F.sum("_cents").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    better = (F.col("_summed") - F.col("_cents")).cast("double")
+    return (
+        ranges.join(offsets, "_range")
+        .withColumns({"_summed": summed, "rank": F.col("_ranks") + F.row_number().over(within)})
+        .select(
+            "productCode", from_cents("_cents").alias("revenue"), "rank",
+            F.try_divide(F.col("_summed").cast("double"), F.col("_total").cast("double")).alias("cumulative_share"),
+            F.when(F.col("_cents") == 0, "C").when(better < F.col("_total") * F.lit(a_share), "A")
+            .when(better < F.col("_total") * F.lit(b_share), "B").otherwise("C").alias("abc_class"),
+        )
+    )
+
+
+def stock_reorder_plan(
+    products: DataFrame, order_lines: DataFrame, shop_orders: DataFrame, horizon_days: int = 30, half_life_days: float = 90.0
+) -> DataFrame:
+    """Units each product should sell in the ``horizon_days`` after the latest order date, and units to reorder.
+
+    The forecast is a mean of daily sales in which a day counts half as much as one
+    ``half_life_days`` later, so it follows the recent trend.
+    """
+    orders = current_order_records(shop_orders).where("orderDate IS NOT NULL").select("orderNumber", "orderDate")
+    daily = written_table(
+        products.sparkSession,
+        distinct_lines(order_lines, "productCode", "quantityOrdered").join(orders, "orderNumber")
+        .groupBy("productCode", "orderDate").agg(F.sum(F.col("quantityOrdered").cast("long")).alias("units")),
+        "daily-units",
+    )
+    span = shop_orders.agg(F.min("orderDate").alias("first"), F.max("orderDate").alias("last"))
+    first, last = span.select("first").scalar(), span.select("last").scalar()
+    fade = 0.5 ** (1 / half_life_days)
+    weights = (1 - F.pow(F.lit(fade), F.datediff(last, first) + 1)) / (1 - fade)  # of all days together
+    sold = daily.groupBy("productCode").agg(
+        F.sum("units").alias("units_sold"), F.sum(F.col("units") * F.pow(F.lit(fade), F.datediff(last, "orderDate"))).alias("_faded")
+    )
+    expected = F.coalesce(F.col("_faded") / weights * F.lit(horizon_days), F.lit(0.0))
+    return (
+        products.select("productCode", "quantityInStock").join(sold, "productCode", "left")
+        .select("productCode", "quantityInStock", F.coalesce("units_sold", F.lit(0)).alias("units_sold"), expected.alias("expected_units"))
+        .withColumn("reorder_units", F.greatest(F.ceil("expected_units") - F.coalesce("quantityInStock", F.lit(0)), F.lit(0)).cast("long"))
+    )
+
+
+def sales_facts(order_lines: DataFrame, shop_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every distinct line with its current order's date, status and customer; unknown references become NULL."""
+    register = customers.select(F.col("customerNumber").alias("_known")).distinct()
+    orders = current_order_records(shop_orders).select("orderNumber", "orderDate", "status", "customerNumber")
+    orders = orders.join(register, F.col("customerNumber") == F.col("_known"), "left").select("orderNumber", "orderDate", "status", F.col("_known").alias("customerNumber"))
+    catalogue = products.select(F.col("productCode").alias("_code"))
+    lines = distinct_lines(order_lines, "productCode", "quantityOrdered", "priceEach")
+    return (
+        lines.join(orders, "orderNumber", "left")
+        .join(catalogue, F.col("productCode") == F.col("_code"), "left")
+        .select(
+            "orderNumber", "orderLineNumber", "orderDate", "status", "customerNumber", F.col("_code").alias("productCode"),
+            "quantityOrdered", "priceEach", from_cents(F.col("quantityOrdered") * cents("priceEach")).alias("sales_value"),
+        )
+    )

@@ -400,3 +400,34 @@ def payment_method_trend(shop_orders: DataFrame) -> DataFrame:
     return per_method.withColumn("share", F.col("order_count").cast("double") / month_total).orderBy(
         "orderYear", "orderMonth", F.col("paymentMethod").asc_nulls_last()
     )
+
+
+def fulfilment_delay(shop_orders: DataFrame) -> DataFrame:
+    """Days from each order's date to its first version that arrived as Shipped or Delivered.
+
+    All versions count, so one grouping by order finds both the first such arrival and
+    the date of the latest version.  Orders never seen as fulfilled are left out.
+    """
+    fulfilled = F.when(F.col("status").isin("Shipped", "Delivered"), F.col("ingestedAt"))
+    return (
+        shop_orders.groupBy("orderNumber")
+        .agg(F.max_by("orderDate", "ingestedAt").alias("orderDate"), F.min(fulfilled).alias("fulfilled_at"))
+        .where(F.col("fulfilled_at").isNotNull())
+        .withColumn("delay_days", F.datediff(F.to_date("fulfilled_at"), "orderDate"))
+    )
+
+
+def order_versions(shop_orders: DataFrame) -> DataFrame:
+    """Each order's versions with the period in which they were current.
+
+    A row opens a version when it is the order's first or changes a business column;
+    a version ends where the order's next one begins.
+    """
+    by_order = Window.partitionBy("orderNumber").orderBy("ingestedAt")
+    values = F.struct(*[c for c in ORDER_COLUMNS if c != "orderNumber"])
+    rows = shop_orders.select(*ORDER_COLUMNS, "ingestedAt").repartition("orderNumber").distinct()
+    opening = rows.withColumn("_before", F.lag(values).over(by_order)).where(~values.eqNullSafe(F.col("_before")))
+    valid_to = F.lead("ingestedAt").over(by_order)
+    return opening.select(
+        *ORDER_COLUMNS, F.col("ingestedAt").alias("valid_from"), valid_to.alias("valid_to"), valid_to.isNull().alias("is_current")
+    )

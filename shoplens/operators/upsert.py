@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.dedup import latest_per_key
+from shoplens.operators.orders import order_versions
 from shoplens.schemas import ORDERS
 
 
@@ -57,3 +58,17 @@ def merge_into_current(spark: SparkSession, table_path: str, arrivals: DataFrame
     """Store one more batch of feed rows, fold it in and return the table."""
     store_arrivals(arrivals, table_path, max([-1, *_complete(spark, f"{table_path}/arrivals")]) + 1)
     return fold_arrivals(spark, table_path)
+
+
+def merge_into_history(spark: SparkSession, table_path: str, arrivals: DataFrame) -> DataFrame:
+    """Store one more batch of feed rows and return the new version history of all orders.
+
+    Late rows can split a period or reopen it, so the history is derived from all stored
+    arrivals: batches give the same table in any order.
+    """
+    batch = max([-1, *_complete(spark, f"{table_path}/arrivals")]) + 1
+    store_arrivals(arrivals, table_path, batch)
+    stored = [f"{table_path}/arrivals/n={n}" for n in _complete(spark, f"{table_path}/arrivals")]
+    history = order_versions(spark.read.schema(ORDERS).parquet(*stored))
+    history.write.mode("overwrite").parquet(f"{table_path}/history/n={batch}")
+    return spark.read.schema(history.schema).parquet(f"{table_path}/history/n={batch}")

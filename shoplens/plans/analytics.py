@@ -333,3 +333,33 @@ def customer_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_method_trend(spark: SparkSession, folder: str) -> DataFrame:
     return ords.payment_method_trend(Shop(spark, folder).orders)
+
+
+# --- follow-up and planning --------------------------------------------------------
+
+
+def fulfilment_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return ords.fulfilment_delay(Shop(spark, folder).orders)
+
+
+def credit_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    shop = Shop(spark, folder)
+    return cust.credit_limit_breaches(shop.customers, shop.orders)
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str, horizon_days: int = 365) -> DataFrame:
+    return cust.customer_lifetime_value(Shop(spark, folder).orders, horizon_days)
+
+
+def product_abc_classes(spark: SparkSession, folder: str, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    shop = Shop(spark, folder)
+    return ln.product_abc_classes(shop.products, shop.lines, a_share, b_share)
+
+
+def stock_reorder_plan(spark: SparkSession, folder: str, horizon_days: int = 30) -> DataFrame:
+    shop = Shop(spark, folder)
+    return ln.stock_reorder_plan(shop.products, shop.lines, shop.orders, horizon_days)
+
+
+def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.infer_csv_columns(Shop(spark, folder).landing)

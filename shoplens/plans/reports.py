@@ -19,8 +19,10 @@ from shoplens.operators import products as prod
 from shoplens.operators import quality
 from shoplens.operators import summary
 from shoplens.operators.dedup import current_order_records, current_orders, distinct_customers
+from shoplens.operators.graph import customer_master as combine_firms
+from shoplens.operators.graph import master_numbers
 from shoplens.operators.metrics import report_rows
-from shoplens.operators.upsert import merge_into_current
+from shoplens.operators.upsert import merge_into_current, merge_into_history
 from shoplens.schemas import CUSTOMERS, ORDER_RECORD
 from shoplens.session import fresh_work_dir
 from shoplens.sources import files
@@ -234,3 +236,34 @@ def orders_latest_upsert(spark: SparkSession, folder: str, table_dir: str | None
     """Merge the order feed into the maintained current-orders table and return the table."""
     table = table_dir or fresh_work_dir(spark, "current_orders")
     return merge_into_current(spark, table, Shop(spark, folder).orders)
+
+
+def order_version_history(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the order feed into the maintained history of order versions and return the history."""
+    return merge_into_history(spark, table_dir or fresh_work_dir(spark, "order_history"), Shop(spark, folder).orders)
+
+
+def customer_master(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One record per firm; ``out_dir/master_numbers`` maps every customer number to its firm's."""
+    shop = Shop(spark, folder)
+    out = out_dir or fresh_work_dir(spark, "customer_master")
+    masters = master_numbers(shop.customers)
+    files.write_parquet(masters, f"{out}/master_numbers")
+    return combine_firms(shop.customers, shop.orders, spark.read.schema(masters.schema).parquet(f"{out}/master_numbers"))
+
+
+def sales_warehouse_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``customers``, ``products``, ``dates`` and ``sales`` below ``out_dir`` and return the sales facts.
+
+    Every reference of a fact is in its dimension once, or NULL.
+    """
+    shop = Shop(spark, folder)
+    out = out_dir or fresh_work_dir(spark, "sales_warehouse")
+    span = shop.orders.agg(F.min("orderDate").alias("first"), F.max("orderDate").alias("last")).where("first IS NOT NULL")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("orderDate"))
+    files.write_parquet(distinct_customers(shop.customers), f"{out}/customers")
+    files.write_parquet(shop.products, f"{out}/products")
+    files.write_parquet(days.select("orderDate", F.year("orderDate").alias("year"), F.month("orderDate").alias("month"), F.dayofweek("orderDate").alias("weekday")), f"{out}/dates")
+    facts = ln.sales_facts(shop.lines, shop.orders, shop.customers, shop.products)
+    files.write_parquet(facts, f"{out}/sales")
+    return spark.read.schema(facts.schema).parquet(f"{out}/sales")

@@ -109,3 +109,28 @@ def latest_landed_orders(parsed: DataFrame) -> DataFrame:
         .where("_rank = 1")
         .select(*ORDER_COLUMNS)
     )
+
+
+def infer_csv_columns(landing_lines: DataFrame) -> DataFrame:
+    """Name, type and number of filled fields of every column, file by file.
+
+    A file's first line names its columns.  The type is the narrowest of bigint, double
+    and date that all filled fields fit, else string.
+    """
+    lines = landing_lines.where(F.col("file_path").endswith(".csv"))
+    first = lines.groupBy("file_path").agg(F.min_by("line", "line_number").alias("_header"))
+    columns = first.select("file_path", F.posexplode(F.split("_header", ",", -1)).alias("_at", "_name"))
+    data = lines.join(first, "file_path").where((F.col("line") != "") & (F.col("line") != F.col("_header")))
+    fields = data.select("file_path", F.posexplode(F.split("line", ",", -1)).alias("_at", "_raw"))
+    text = F.col("_text")
+    seen = fields.select("file_path", "_at", _clean(F.col("_raw")).alias("_text")).where(text != "").groupBy("file_path", "_at").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(text.rlike(INTEGER_TEXT) & text.try_cast("long").isNotNull()).alias("_whole"),
+        F.count_if(text.rlike(r"^-?[0-9]+(\.[0-9]+)?$")).alias("_decimal"),
+        F.count_if(parse_iso_date(text).isNotNull()).alias("_days"),
+    )
+    kind = F.when(F.col("_n") == F.col("_whole"), "bigint").when(F.col("_n") == F.col("_decimal"), "double").when(F.col("_n") == F.col("_days"), "date")
+    return columns.join(seen, ["file_path", "_at"], "left").select(
+        "file_path", (F.col("_at") + 1).alias("position"), _clean(F.col("_name")).alias("column_name"),
+        F.coalesce(kind, F.lit("string")).alias("inferred_type"), F.coalesce("_n", F.lit(0)).alias("value_count"),
+    )
