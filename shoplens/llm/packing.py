@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.texts import slices
+from shoplens.llm.texts import in_small_batches, slices
 from shoplens.llm.wordtokens import SLICE_BYTES, with_end, word_encoder
 from shoplens.session import written_table
 
@@ -101,7 +101,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096
             ], PIECE_NAMES)
         encoder.shrink()
 
-    numbered = documents.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("part"))
+    numbered = in_small_batches(documents).select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("part"))
     return numbered.mapInArrow(run, PIECES)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from shoplens.llm.texts import slices
+from shoplens.llm.texts import in_small_batches, slices
 from shoplens.llm.wordtokens import WordMemo
 
 MARKER = "▁"
@@ -148,6 +148,6 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
                 ["doc_id", "input_ids", "decoded", "same_ids"],
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return in_small_batches(documents).select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, input_ids array<int>, decoded string, same_ids boolean"
     )

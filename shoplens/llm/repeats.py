@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.texts import byte_array, slices
+from shoplens.llm.texts import byte_array, in_small_batches, slices
 from shoplens.session import written_table
 
 BUCKET_BYTES = 4 << 20
@@ -196,7 +196,7 @@ def repeated_starts(documents: DataFrame, length: int = 400, order: int = 7) ->
         raise ValueError("the period of the difference cover must be below the length of a repeat")
     common = length - period + 1
     covered = np.isin(np.arange(period), residues)
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.octet_length("text") >= length)
+    texts = in_small_batches(documents).select(F.col("doc_id").cast("long"), "text").where(F.octet_length("text") >= length)
     total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = 1 << max(4, (total // BUCKET_BYTES).bit_length())
     none = np.zeros(0, REF)
@@ -269,7 +269,7 @@ def cut_repeats(documents: DataFrame, length: int = 400, order: int = 7) -> Data
             yield pa.RecordBatch.from_pylist(rows, CUT_ARROW)
 
     spark = documents.sparkSession
-    long_texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.octet_length("text") >= length)
+    long_texts = in_small_batches(documents).select(F.col("doc_id").cast("long"), "text").where(F.octet_length("text") >= length)
     copies = written_table(spark, _copied_texts(long_texts), "repeat-copies")
     texts, starts = repeated_starts(long_texts.join(copies.where("doc_id <> first"), "doc_id", "left_anti"), length, order)
     partly = texts.join(starts, "doc_id").join(copies, "doc_id", "left_anti").mapInArrow(cut, CUT)

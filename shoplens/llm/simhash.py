@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.texts import slices
+from shoplens.llm.texts import in_small_batches, slices
 from shoplens.operators.graph import linked_components
 from shoplens.session import written_table
 
@@ -66,7 +66,7 @@ def fingerprints(documents: DataFrame, words_per_shingle: int = 4) -> DataFrame:
             bits = np.array([fingerprint(t, words_per_shingle) for t in batch["text"].to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(bits.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return in_small_batches(documents).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
 
 
 def _spanning_links(values: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -8,8 +8,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 3_500_000
+
+
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """``documents``, once their session hands rows to Python in batches of ``BATCH_BYTES``.
+
+    Texts differ in length by orders of magnitude, so a batch of a set number of rows can take
+    any amount of memory, in the executor and in its Python workers.
+    """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return documents
 
 
 def release_memory() -> None:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.texts import slices
+from shoplens.llm.texts import in_small_batches, slices
 from shoplens.llm.wordtokens import SLICE_BYTES, with_end, word_encoder
 
 STORED = "part int, doc_id long, local_start long, n_tokens int, input_ids array<int>"
@@ -42,7 +42,7 @@ def write_tokens(
             yield pa.RecordBatch.from_arrays([batch["part"], batch["doc_id"], pa.array(bounds[:-1] + total), sizes, lists], ["part", "doc_id", "local_start", "n_tokens", "input_ids"])
             total += int(bounds[-1])
 
-    ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = in_small_batches(documents).select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     encoded = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(encode, STORED)
     options = {
         "parquet.writer.version": "PARQUET_2_0",

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.repeats import SuffixNames
-from shoplens.llm.texts import byte_array, slices
+from shoplens.llm.texts import byte_array, in_small_batches, slices
 
 # Bytes that make up words: ASCII letters and digits, and all of a non-ASCII letter.
 _WORD = np.zeros(256, bool)
@@ -275,7 +275,7 @@ def score(documents: DataFrame, model: ToxicityModel, span_probability: float =
                 batch["doc_id"], pa.array(model.scores(rows, marginals, batch.num_rows)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spans),
             ], ["doc_id", "score", "spans"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCORED)
+    return in_small_batches(documents).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCORED)
 
 
 def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -286,7 +286,7 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float =
             rows, _, marginals = model.marginals(tokens(batch["text"]))
             yield batch.filter(pa.array(model.scores(rows, marginals, batch.num_rows) < threshold))
 
-    return documents.mapInArrow(run, documents.schema)
+    return in_small_batches(documents).mapInArrow(run, documents.schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
