@@ -39,7 +39,7 @@ from shoplens.llm.texts import byte_array, in_small_batches, slices
 from shoplens.session import written_table
 
 BUCKET_BYTES = 4 << 20
-REFS = "doc_id long, at int, run int"
+REFS = "row_id long, at int, run int"
 REF = np.dtype([("doc", "<i8"), ("at", "<i4"), ("run", "<i4")])
 
 
@@ -99,7 +99,7 @@ def _from_planes(data: bytes, kind: str) -> np.ndarray:
 
 
 def _sorted_repeats(texts: DataFrame, pick: Callable, length: int, run: int, buckets: int) -> DataFrame:
-    """References ``doc_id, at, run`` to the picked suffixes whose first ``length`` bytes occur again.
+    """References ``row_id, at, run`` to the picked suffixes whose first ``length`` bytes occur again.
 
     ``pick(batch, bounds)`` gives the suffix starts in a slice of texts, which of them are mere
     witnesses, and references already known to repeat.  Each slice sends one row to each bucket.
@@ -120,7 +120,7 @@ def _sorted_repeats(texts: DataFrame, pick: Callable, length: int, run: int, buc
             silent = again | witness
             again &= ~witness
             docs = np.searchsorted(bounds, starts, "right") - 1
-            ids = batch["doc_id"].to_numpy()
+            ids = batch["row_id"].to_numpy()
             refs = np.zeros(int(again.sum()), REF)
             refs["doc"], refs["at"], refs["run"] = ids[docs[again]], (starts - bounds[docs])[again], run
             local = np.concatenate([known, refs])
@@ -148,7 +148,7 @@ def _sorted_repeats(texts: DataFrame, pick: Callable, length: int, run: int, buc
         again[order[:-1]] |= same
         again &= at >= 0
         return pa.table({
-            "doc_id": np.concatenate([doc[again], known["doc"]]),
+            "row_id": np.concatenate([doc[again], known["doc"]]),
             "at": np.concatenate([at[again], known["at"]]),
             "run": np.concatenate([np.full(int(again.sum()), run, np.int32), known["run"]]),
         })
@@ -158,7 +158,7 @@ def _sorted_repeats(texts: DataFrame, pick: Callable, length: int, run: int, buc
 
 
 def _by_text(refs: DataFrame) -> DataFrame:
-    return refs.groupBy("doc_id").agg(F.collect_list(F.struct("at", "run")).alias("refs"))
+    return refs.groupBy("row_id").agg(F.collect_list(F.struct("at", "run")).alias("refs"))
 
 
 def _refs(batch: pa.RecordBatch, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,27 +176,37 @@ def _marked(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.cumsum(steps[:size]) > 0
 
 
+def _numbered(documents: DataFrame) -> DataFrame:
+    """``documents`` as a written table with a number of its own, ``row_id``, for every row.
+
+    Ids may be missing or shared, so only this number tells rows apart.  It is stored because
+    Spark may number the rows differently whenever it reads them again.
+    """
+    return written_table(documents.sparkSession, documents.select(F.monotonically_increasing_id().alias("row_id"), *documents.columns), "repeat-rows")
+
+
 def _copied_texts(texts: DataFrame) -> DataFrame:
-    """``doc_id, first, n_bytes`` of texts that occur more than once, ``first`` being the smallest id of each."""
-    marked = texts.select("doc_id", F.md5("text").alias("digest"), F.octet_length("text").cast("long").alias("n_bytes"))
-    groups = marked.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    """``row_id, first, n_bytes`` of texts that occur more than once, ``first`` being the smallest row of each."""
+    marked = texts.select("row_id", F.md5("text").alias("digest"), F.octet_length("text").cast("long").alias("n_bytes"))
+    groups = marked.groupBy("digest").agg(F.min("row_id").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
     groups = written_table(texts.sparkSession, groups, "repeat-copy-groups")  # a join with a stored table can split a hot digest
-    return marked.join(groups, "digest").select("doc_id", "first", "n_bytes").distinct()
+    return marked.join(groups, "digest").select("row_id", "first", "n_bytes")
 
 
-def repeated_starts(documents: DataFrame, length: int = 400, order: int = 7) -> tuple[DataFrame, DataFrame]:
+def repeated_starts(texts: DataFrame, length: int = 400, order: int = 7) -> tuple[DataFrame, DataFrame]:
     """Texts with possible repeats, and per text the starts of all strings that occur again.
 
-    The first result is ``doc_id, text``; the second is ``doc_id, refs`` with runs of starts.
+    ``texts`` is ``row_id, text`` with a number of its own for every row.  The first result has the
+    same columns; the second is ``row_id, refs`` with runs of starts.
     ``order`` sets the difference cover's period, ``order**2 + order + 1``, which must be below ``length``.
     """
-    spark = documents.sparkSession
+    spark = texts.sparkSession
     period, residues = difference_cover(order)
     if period >= length:
         raise ValueError("the period of the difference cover must be below the length of a repeat")
     common = length - period + 1
     covered = np.isin(np.arange(period), residues)
-    texts = in_small_batches(documents).select(F.col("doc_id").cast("long"), "text").where(F.octet_length("text") >= length)
+    texts = in_small_batches(texts).where(F.octet_length("text") >= length)
     total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = 1 << max(4, (total // BUCKET_BYTES).bit_length())
     none = np.zeros(0, REF)
@@ -211,7 +221,7 @@ def repeated_starts(documents: DataFrame, length: int = 400, order: int = 7) ->
         return all_of(np.flatnonzero(covered[places % period] & fits))
 
     found = written_table(spark, _by_text(_sorted_repeats(texts, cover, common, 1, buckets)), "repeat-cover")
-    held = written_table(spark, texts.join(found, "doc_id"), "repeat-texts")
+    held = written_table(spark, texts.join(found, "row_id"), "repeat-texts")
 
     def longer(batch, bounds):
         rows, starts, _ = _refs(batch, bounds)
@@ -230,25 +240,20 @@ def repeated_starts(documents: DataFrame, length: int = 400, order: int = 7) ->
         at = sure.flatten().field("at").to_numpy()
         settled = _marked(bounds[-1], at + bounds[rows], at + bounds[rows] + period)
         known = np.zeros(len(at), REF)
-        known["doc"], known["at"], known["run"] = batch["doc_id"].to_numpy()[rows], at, period
+        known["doc"], known["at"], known["run"] = batch["row_id"].to_numpy()[rows], at, period
         starts = np.flatnonzero(maybe | settled)
         return starts, settled[starts], known
 
-    both = held.join(_by_text(sure).withColumnRenamed("refs", "sure"), "doc_id", "left")
+    both = held.join(_by_text(sure).withColumnRenamed("refs", "sure"), "row_id", "left")
     starts = written_table(spark, _by_text(_sorted_repeats(both, unsure, length, 1, buckets)), "repeat-starts")
-    return held.select("doc_id", "text"), starts
+    return held.select("row_id", "text"), starts
 
 
-CUT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+CUT = "row_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def cut_repeats(documents: DataFrame, length: int = 400, order: int = 7) -> DataFrame:
-    """``doc_id, n_bytes, spans, kept`` for the texts that hold a repeated passage; others have no row.
-
-    ``spans`` are the maximal removed runs of bytes, ``kept`` the remaining bytes in order.
-    ``doc_id`` identifies a text.  NULL and short texts repeat nothing; a row stored twice
-    repeats itself.  Other columns of ``documents`` are ignored.
-    """
+def _cut_rows(texts: DataFrame, length: int, order: int) -> DataFrame:
+    """``row_id, n_bytes, spans, kept`` for the rows of ``texts(row_id, text)`` that hold a repeated passage."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -256,33 +261,43 @@ def cut_repeats(documents: DataFrame, length: int = 400, order: int = 7) -> Data
             _, starts, runs = _refs(batch, bounds)
             gone = _marked(len(data), starts, starts + runs - 1 + length)
             rows = []
-            for doc, low, high in zip(batch["doc_id"].to_pylist(), bounds[:-1], bounds[1:]):
+            for row, low, high in zip(batch["row_id"].to_pylist(), bounds[:-1], bounds[1:]):
                 own = gone[low:high]
                 turns = np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2)
                 spans = [{"start": a, "end": b} for a, b in turns.tolist()]
-                rows.append({"doc_id": doc, "n_bytes": len(own), "spans": spans, "kept": data[low:high][~own].tobytes()})
+                rows.append({"row_id": row, "n_bytes": len(own), "spans": spans, "kept": data[low:high][~own].tobytes()})
             yield pa.RecordBatch.from_pylist(rows, CUT_ARROW)
 
     def cut_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [{"doc_id": doc, "n_bytes": size, "spans": [{"start": 0, "end": size}], "kept": b""} for doc, size in zip(*(batch[c].to_pylist() for c in ("doc_id", "n_bytes")))]
+            rows = [{"row_id": row, "n_bytes": size, "spans": [{"start": 0, "end": size}], "kept": b""} for row, size in zip(*(batch[c].to_pylist() for c in ("row_id", "n_bytes")))]
             yield pa.RecordBatch.from_pylist(rows, CUT_ARROW)
 
-    spark = documents.sparkSession
-    long_texts = in_small_batches(documents).select(F.col("doc_id").cast("long"), "text").where(F.octet_length("text") >= length)
-    copies = written_table(spark, _copied_texts(long_texts), "repeat-copies")
-    texts, starts = repeated_starts(long_texts.join(copies.where("doc_id <> first"), "doc_id", "left_anti"), length, order)
-    partly = texts.join(starts, "doc_id").join(copies, "doc_id", "left_anti").mapInArrow(cut, CUT)
+    long_texts = in_small_batches(texts).select("row_id", "text").where(F.octet_length("text") >= length)
+    copies = written_table(texts.sparkSession, _copied_texts(long_texts), "repeat-copies")
+    held, starts = repeated_starts(long_texts.join(copies.where("row_id <> first"), "row_id", "left_anti"), length, order)
+    partly = held.join(starts, "row_id").join(copies, "row_id", "left_anti").mapInArrow(cut, CUT)
     return partly.union(copies.mapInArrow(cut_whole, CUT))
 
 
+def cut_repeats(documents: DataFrame, length: int = 400, order: int = 7) -> DataFrame:
+    """``doc_id, n_bytes, spans, kept`` for the rows that hold a repeated passage; others have no row.
+
+    ``spans`` are the maximal removed runs of bytes, ``kept`` the remaining bytes in order.
+    Every row is a text of its own, whether its ``doc_id`` is shared or missing, so a row stored
+    twice repeats itself.  NULL and short texts repeat nothing.  Other columns are ignored.
+    """
+    rows = _numbered(documents.select(F.col("doc_id").cast("long"), "text"))
+    return rows.select("row_id", "doc_id").join(_cut_rows(rows, length, order), "row_id").drop("row_id")
+
+
 CUT_ARROW = pa.schema([
-    ("doc_id", pa.int64()), ("n_bytes", pa.int64()),
+    ("row_id", pa.int64()), ("n_bytes", pa.int64()),
     ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary()),
 ])
 
 
-def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = 400, order: int = 7) -> DataFrame:
     """``documents`` with repeated passages taken out of ``text``; every row and other column stays.
 
     Where a passage ends inside a character, the rest of that character goes with it.
@@ -291,27 +306,27 @@ def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [kept.decode("utf-8", "ignore") for kept in batch["kept"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["cut_id", "cut_text"])
+            yield pa.RecordBatch.from_arrays([batch["row_id"], pa.array(texts, pa.string())], ["row_id", "cut_text"])
 
-    cut = cut_repeats(documents, length).where("size(spans) > 0").mapInArrow(decode, "cut_id long, cut_text string")
-    cut = written_table(documents.sparkSession, cut.distinct(), "repeat-cut")
-    joined = documents.join(cut, F.col("doc_id") == F.col("cut_id"), "left")
-    return joined.withColumn("text", F.coalesce("cut_text", "text")).select(*documents.columns)
+    rows = _numbered(documents.select(F.struct("*").alias("document")))
+    cut = _cut_rows(rows.select("row_id", "document.text"), length, order).where("size(spans) > 0").mapInArrow(decode, "row_id long, cut_text string")
+    joined = rows.join(written_table(documents.sparkSession, cut, "repeat-cut"), "row_id", "left")
+    return joined.select(*[F.coalesce("cut_text", "document.text").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns])
 
 
 def repeat_digest(documents: DataFrame, length: int = 400) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of ``documents``."""
-    spark = documents.sparkSession
+    rows = _numbered(documents.select(F.col("doc_id").cast("long"), "text"))
     text = F.coalesce("text", F.lit(""))
-    whole = documents.select(F.col("doc_id").cast("long"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("whole"))
-    cut = cut_repeats(documents, length).select(
-        "doc_id",
+    whole = rows.select("row_id", "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("whole"))
+    cut = _cut_rows(rows, length, order=7).select(
+        "row_id",
         F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"]).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("rest"),
     )
-    cut = written_table(spark, cut.distinct(), "repeat-digest")
+    cut = written_table(documents.sparkSession, cut, "repeat-digest")
     none = F.lit(0).cast("long")
-    return whole.join(cut, "doc_id", "left").select(
+    return whole.join(cut, "row_id", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
         F.coalesce("rest", "whole").alias("kept_sha256"),
     )

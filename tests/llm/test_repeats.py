@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from shoplens.llm.repeats import cut_repeats, difference_cover, repeat_digest
+from shoplens.llm.repeats import cut_repeats, difference_cover, repeat_digest, without_repeats
 
 LENGTH = 70
 
@@ -75,3 +75,16 @@ def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([row, row], "doc_id long, text string")
     assert [tuple(r)[1:4] for r in repeat_digest(docs).collect()] == [(500, 500, 1)] * 2
     assert repeat_digest(docs.limit(0)).collect() == []
+
+
+def test_long_texts_without_an_id_or_with_a_shared_one(spark):
+    """Made-up texts around one passage; the ids are missing or stand for different texts."""
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    shared = letters(450)
+    rows = [(None, letters(90) + shared), (None, letters(500)), (1, shared + letters(80)), (1, letters(600)), (None, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = expected([t for _, t in rows], 400)
+    assert sorted(tuple(r)[1:] for r in repeat_digest(docs).collect()) == sorted(want) and sum(w[1] > 0 for w in want) == 2
+    kept = {(i, hashlib.sha256(t.encode()).hexdigest()) for i, t in without_repeats(docs).collect()}
+    assert kept == {(i, w[3]) for (i, _), w in zip(rows, want)}
