@@ -29,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take passages that occur again out of the texts; ``n_chars`` follows."""
-    return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Take passages of over 50 words that occur again out of the texts; ``n_chars`` follows."""
+    return without_repeats(docs, length=51, order=5, words=True).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

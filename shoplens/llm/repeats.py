@@ -23,6 +23,9 @@ the search.  Within a slice of texts, equal suffixes are matched on the spot and
 them is sent on, so a passage shared by a third of all texts stays small in its
 bucket.  Names depend on 64-bit hashes with a fixed random table; unequal strings
 share a name with a probability of about 2**-50.
+
+A passage can also be measured in words.  The search is the same, with the names of words in
+the place of bytes, so white space between words does not matter.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.texts import byte_array, in_small_batches, slices
@@ -63,7 +66,7 @@ def difference_cover(order: int) -> tuple[int, np.ndarray]:
 
 
 class SuffixNames:
-    """Names of byte strings inside one array: equal strings have equal names wherever they start."""
+    """Names of strings of bytes, or of words' names, inside one array: equal strings have equal names wherever they start."""
 
     _table = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     _base = 0x9E3779B97F4A7C15
@@ -79,7 +82,8 @@ class SuffixNames:
                 steps[0] = 1
                 setattr(kind, name, np.cumprod(steps))
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self._table[data] * self._powers[: len(data)], out=self.sums[1:])
+        values = self._table[data] if data.dtype == np.uint8 else data  # names of words are hashes already
+        np.cumsum(values * self._powers[: len(data)], out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, length: int) -> np.ndarray:
         names = (self.sums[starts + length] - self.sums[starts]) * self._inverse[starts]
@@ -88,6 +92,27 @@ class SuffixNames:
         return names ^ (names >> np.uint64(32))
 
 
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
+
+
+def word_places(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words, runs of anything but ASCII white space, start and end in the texts that ``bounds`` part."""
+    inside = np.concatenate([[False], ~_SPACE[data], [False]])
+    edge = np.zeros(len(data) + 1, bool)
+    edge[bounds] = True
+    return np.flatnonzero(inside[1:] & (~inside[:-1] | edge)), np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
+
+
+def _units(texts: pa.Array, words: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, or the names of their words, and where each text begins."""
+    data, bounds = byte_array(texts)
+    if not words:
+        return data, bounds
+    starts, ends = word_places(data, bounds)
+    return SuffixNames(data)(starts, ends - starts), np.searchsorted(starts, bounds)
+
+
 def _planes(values: np.ndarray) -> bytes:
     """The values' bytes, all lowest ones first: the high bytes then hardly take room once compressed."""
     return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
@@ -98,8 +123,8 @@ def _from_planes(data: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
-def _sorted_repeats(texts: DataFrame, pick: Callable, length: int, run: int, buckets: int) -> DataFrame:
-    """References ``row_id, at, run`` to the picked suffixes whose first ``length`` bytes occur again.
+def _sorted_repeats(texts: DataFrame, pick: Callable, length: int, run: int, buckets: int, words: bool) -> DataFrame:
+    """References ``row_id, at, run`` to the picked suffixes whose first ``length`` bytes or words occur again.
 
     ``pick(batch, bounds)`` gives the suffix starts in a slice of texts, which of them are mere
     witnesses, and references already known to repeat.  Each slice sends one row to each bucket.
@@ -109,7 +134,7 @@ def _sorted_repeats(texts: DataFrame, pick: Callable, length: int, run: int, buc
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = 0
         for batch in slices(batches):
-            data, bounds = byte_array(batch["text"])
+            data, bounds = _units(batch["text"], words)
             starts, witness, known = pick(batch, bounds)
             names = SuffixNames(data)(starts, length)
             order = np.argsort(names, kind="stable")
@@ -193,7 +218,13 @@ def _copied_texts(texts: DataFrame) -> DataFrame:
     return marked.join(groups, "digest").select("row_id", "first", "n_bytes")
 
 
-def repeated_starts(texts: DataFrame, length: int = 400, order: int = 7) -> tuple[DataFrame, DataFrame]:
+def _long_enough(length: int, words: bool) -> Column:
+    """Whether ``text`` has at least ``length`` bytes or words."""
+    space = r"[\t-\r ]"
+    return F.col("text").rlike(rf"\A{space}*+(?:[^\t-\r ]++{space}++){{{length - 1}}}[^\t-\r ]") if words else F.octet_length("text") >= length
+
+
+def repeated_starts(texts: DataFrame, length: int = 400, order: int = 7, words: bool = False) -> tuple[DataFrame, DataFrame]:
     """Texts with possible repeats, and per text the starts of all strings that occur again.
 
     ``texts`` is ``row_id, text`` with a number of its own for every row.  The first result has the
@@ -206,7 +237,7 @@ def repeated_starts(texts: DataFrame, length: int = 400, order: int = 7) -> tupl
         raise ValueError("the period of the difference cover must be below the length of a repeat")
     common = length - period + 1
     covered = np.isin(np.arange(period), residues)
-    texts = in_small_batches(texts).where(F.octet_length("text") >= length)
+    texts = in_small_batches(texts).where(_long_enough(length, words))
     total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = 1 << max(4, (total // BUCKET_BYTES).bit_length())
     none = np.zeros(0, REF)
@@ -220,14 +251,14 @@ def repeated_starts(texts: DataFrame, length: int = 400, order: int = 7) -> tupl
         fits = places + common <= np.repeat(sizes, sizes)
         return all_of(np.flatnonzero(covered[places % period] & fits))
 
-    found = written_table(spark, _by_text(_sorted_repeats(texts, cover, common, 1, buckets)), "repeat-cover")
+    found = written_table(spark, _by_text(_sorted_repeats(texts, cover, common, 1, buckets, words)), "repeat-cover")
     held = written_table(spark, texts.join(found, "row_id"), "repeat-texts")
 
     def longer(batch, bounds):
         rows, starts, _ = _refs(batch, bounds)
         return all_of(np.unique(starts[starts + period - 1 + length <= bounds[rows + 1]]))
 
-    sure = written_table(spark, _sorted_repeats(held, longer, period - 1 + length, period, buckets), "repeat-runs")
+    sure = written_table(spark, _sorted_repeats(held, longer, period - 1 + length, period, buckets, words), "repeat-runs")
 
     def unsure(batch, bounds):
         rows, starts, _ = _refs(batch, bounds)
@@ -245,21 +276,26 @@ def repeated_starts(texts: DataFrame, length: int = 400, order: int = 7) -> tupl
         return starts, settled[starts], known
 
     both = held.join(_by_text(sure).withColumnRenamed("refs", "sure"), "row_id", "left")
-    starts = written_table(spark, _by_text(_sorted_repeats(both, unsure, length, 1, buckets)), "repeat-starts")
+    starts = written_table(spark, _by_text(_sorted_repeats(both, unsure, length, 1, buckets, words)), "repeat-starts")
     return held.select("row_id", "text"), starts
 
 
 CUT = "row_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def _cut_rows(texts: DataFrame, length: int, order: int) -> DataFrame:
+def _cut_rows(texts: DataFrame, length: int, order: int, words: bool = False) -> DataFrame:
     """``row_id, n_bytes, spans, kept`` for the rows of ``texts(row_id, text)`` that hold a repeated passage."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, bounds = byte_array(batch["text"])
-            _, starts, runs = _refs(batch, bounds)
-            gone = _marked(len(data), starts, starts + runs - 1 + length)
+            if words:
+                first, last = word_places(data, bounds)
+                _, starts, runs = _refs(batch, np.searchsorted(first, bounds))
+                gone = _marked(len(data), first[starts], last[starts + runs - 2 + length])
+            else:
+                _, starts, runs = _refs(batch, bounds)
+                gone = _marked(len(data), starts, starts + runs - 1 + length)
             rows = []
             for row, low, high in zip(batch["row_id"].to_pylist(), bounds[:-1], bounds[1:]):
                 own = gone[low:high]
@@ -273,9 +309,9 @@ def _cut_rows(texts: DataFrame, length: int, order: int) -> DataFrame:
             rows = [{"row_id": row, "n_bytes": size, "spans": [{"start": 0, "end": size}], "kept": b""} for row, size in zip(*(batch[c].to_pylist() for c in ("row_id", "n_bytes")))]
             yield pa.RecordBatch.from_pylist(rows, CUT_ARROW)
 
-    long_texts = in_small_batches(texts).select("row_id", "text").where(F.octet_length("text") >= length)
+    long_texts = in_small_batches(texts).select("row_id", "text").where(_long_enough(length, words))
     copies = written_table(texts.sparkSession, _copied_texts(long_texts), "repeat-copies")
-    held, starts = repeated_starts(long_texts.join(copies.where("row_id <> first"), "row_id", "left_anti"), length, order)
+    held, starts = repeated_starts(long_texts.join(copies.where("row_id <> first"), "row_id", "left_anti"), length, order, words)
     partly = held.join(starts, "row_id").join(copies, "row_id", "left_anti").mapInArrow(cut, CUT)
     return partly.union(copies.mapInArrow(cut_whole, CUT))
 
@@ -297,10 +333,10 @@ CUT_ARROW = pa.schema([
 ])
 
 
-def without_repeats(documents: DataFrame, length: int = 400, order: int = 7) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = 400, order: int = 7, words: bool = False) -> DataFrame:
     """``documents`` with repeated passages taken out of ``text``; every row and other column stays.
 
-    Where a passage ends inside a character, the rest of that character goes with it.
+    A passage has at least ``length`` bytes or, with ``words``, that many words.  Where one ends inside a character, the rest of that character goes with it.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -309,7 +345,7 @@ def without_repeats(documents: DataFrame, length: int = 400, order: int = 7) ->
             yield pa.RecordBatch.from_arrays([batch["row_id"], pa.array(texts, pa.string())], ["row_id", "cut_text"])
 
     rows = _numbered(documents.select(F.struct("*").alias("document")))
-    cut = _cut_rows(rows.select("row_id", "document.text"), length, order).where("size(spans) > 0").mapInArrow(decode, "row_id long, cut_text string")
+    cut = _cut_rows(rows.select("row_id", "document.text"), length, order, words).where("size(spans) > 0").mapInArrow(decode, "row_id long, cut_text string")
     joined = rows.join(written_table(documents.sparkSession, cut, "repeat-cut"), "row_id", "left")
     return joined.select(*[F.coalesce("cut_text", "document.text").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns])
 

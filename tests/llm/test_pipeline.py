@@ -37,6 +37,18 @@ def test_stages_keep_clean_documents_and_catch_the_rest(spark, scratch):
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(ids)
 
 
+def test_passages_of_51_short_words_are_cut_and_of_50_stay(spark):
+    """Made-up texts; white space between the words of a passage may differ."""
+    rng = random.Random(3)
+    words = lambda n: ["".join(rng.choices("abcdefghijk", k=3)) for _ in range(n)]
+    long, short = words(51), words(50)
+    texts = [[*words(90), *long, *words(30)], [*words(7), *long], [*short, *words(60)], [*words(80), *short, *words(5)]]
+    rows = [(i, ("\n" if i % 2 else " ").join(t), "en", None, 0) for i, t in enumerate(texts)]
+    got = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, SCHEMA), "").collect()}
+    assert [got[i].text.split() for i in range(4)] == [texts[0][:90] + texts[0][141:], texts[1][:7], texts[2], texts[3]]
+    assert all(r.n_chars == len(r.text) for r in got.values())
+
+
 def test_empty_tables(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")

@@ -88,3 +88,12 @@ def test_long_texts_without_an_id_or_with_a_shared_one(spark):
     assert sorted(tuple(r)[1:] for r in repeat_digest(docs).collect()) == sorted(want) and sum(w[1] > 0 for w in want) == 2
     kept = {(i, hashlib.sha256(t.encode()).hexdigest()) for i, t in without_repeats(docs).collect()}
     assert kept == {(i, w[3]) for (i, _), w in zip(rows, want)}
+
+
+def test_cut_words_equal_a_direct_count(spark):
+    """Each letter of the made-up texts becomes a word, so words are cut where bytes would be."""
+    texts = [t.replace(" ", "_") for t in corpus() if t and t.isascii()] + [t.replace(" ", "_").encode("ascii", "ignore").decode() for t in corpus() if t]
+    docs = spark.createDataFrame([(i, "  ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    got = dict(without_repeats(docs, LENGTH, 5, words=True).collect())
+    want = expected(texts, LENGTH)
+    assert [hashlib.sha256("".join(got[i].split()).encode()).hexdigest() for i in range(len(texts))] == [w[3] for w in want]
