@@ -197,6 +197,32 @@ def _train_chain(word: np.ndarray, toxic: np.ndarray, real: np.ndarray, words: i
     return weights, moves
 
 
+def _without_copies(found: Tokens, samples: int = 64) -> np.ndarray:
+    """Which texts are no copy or near copy of an earlier one that is kept.
+
+    Near copies have half of all their shingles of four words in common.  The share is estimated
+    by how many of ``samples`` hash functions have their minimum at the same shingle.
+    """
+    sizes = np.diff(found.bounds)
+    width = np.minimum(sizes, 4)
+    count = np.where(sizes > 0, sizes - width + 1, 0)
+    first = np.cumsum(count) - count
+    text = np.repeat(np.arange(len(sizes)), count)
+    shingles = SuffixNames(found.names)(found.bounds[text] + np.arange(len(text)) - first[text], width[text])
+    filled = np.flatnonzero(count)
+    sketches = np.zeros((len(sizes), samples), np.uint32)
+    for k, (flip, factor) in enumerate(np.random.default_rng(4).integers(1, 1 << 63, (samples, 2), dtype=np.uint64)):
+        if len(filled):
+            sketches[filled, k] = np.minimum.reduceat((((shingles ^ flip) * (factor | np.uint64(1))) >> np.uint64(32)).astype(np.uint32), first[filled])
+    kept, single = np.zeros_like(sketches), np.zeros(len(sizes), bool)
+    for i, sketch in enumerate(sketches):
+        seen = kept[: single[:i].sum()]
+        if not len(seen) or 2 * (seen == sketch).sum(1).max() < samples:
+            kept[len(seen)] = sketch
+            single[i] = True
+    return single
+
+
 def train(texts: pa.Array, toxic: np.ndarray, min_texts: int = 5, rounds: int = 60, width: int = 32) -> ToxicityModel:
     """Fit the model on labelled texts.
 
@@ -206,11 +232,7 @@ def train(texts: pa.Array, toxic: np.ndarray, min_texts: int = 5, rounds: int =
     found = all_tokens(texts)
     text_of = np.repeat(np.arange(len(texts)), np.diff(found.bounds))
     names, number = np.unique(found.names, return_inverse=True)
-    # Copies of one text say no more than one of them: texts that begin and end alike count once.
-    ends = np.maximum(found.bounds[1:] - 1, 0)
-    outline = np.zeros(len(texts), np.uint64) if not len(found.names) else found.names[np.minimum(found.bounds[:-1], len(found.names) - 1)] * np.uint64(3) + found.names[ends]
-    single = np.zeros(len(texts), bool)
-    single[np.unique(outline, return_index=True)[1]] = True
+    single = _without_copies(found)  # copies of one text say no more than one of them
     pairs = np.unique(np.column_stack([number, text_of])[single[text_of]], axis=0) if len(number) else np.zeros((0, 2), int)
     used = np.bincount(pairs[:, 0], minlength=len(names))
     bad = np.bincount(pairs[:, 0], toxic[pairs[:, 1]], minlength=len(names))

@@ -62,6 +62,23 @@ def test_held_out_documents_and_spans(spark):
     assert len(got) == 605
 
 
+def test_texts_that_begin_and_end_alike_all_count_and_near_copies_count_once(spark):
+    """Made-up letters share their first and last words; one toxic letter comes in many near copies."""
+    rows, labels = corpus()
+    rows = [(i, f"Dear reader {t} kind regards") for i, t, _ in rows]
+    rng = random.Random(8)
+    letter = [f"only{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200)]
+    for i in range(1000, 1060):
+        copy = list(letter)
+        copy[rng.randrange(200)] = "changed"
+        rows.append((i, " ".join([str(i), *copy, "grumbo", str(i)])))
+        labels.append((i, 1))
+    rows.append((2000, " ".join(letter[:100])))
+    got = {r.doc_id: r for r in toxicity_scores(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")).collect()}
+    unseen = [i for i, _ in labels if got[i].held_out]
+    assert all(got[i].predicted == dict(labels)[i] for i in unseen) and got[2000].predicted == 0
+
+
 def test_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
