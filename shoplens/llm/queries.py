@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import chat, neighbours, packing, pieces, repeats, simhash, token_files, topk, toxicity, urls
+from shoplens.llm import chat, clusters, divergence, leaks, neighbours, packing, pieces, repeats, simhash, token_files, topk, toxicity, urls
 from shoplens.session import fresh_work_dir
 
 
@@ -73,3 +73,23 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur again."""
     return repeats.repeat_digest(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in passages of the benchmark, and of which items."""
+    found = leaks.benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last_word"] - s["first_word"] + 1)
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"), "spans",
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source lie from those of the other sources and of its language."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster among 40 and its distance from the centroid."""
+    return clusters.cluster_vectors(table(spark, folder, "embeddings"))

@@ -59,3 +59,15 @@ def byte_array(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if data is None:
         return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def whole_word_pieces(text: bytes, size: int = SLICE_BYTES) -> Iterator[bytes]:
+    """``text`` in pieces of about ``size`` bytes that end at a space, so that no word is cut."""
+    start = 0
+    while len(text) - start > size:
+        stop = text.find(b" ", start + size) + 1
+        if not stop:
+            break
+        yield text[start:stop]
+        start = stop
+    yield text[start:]
