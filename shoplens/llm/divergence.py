@@ -91,7 +91,7 @@ def _distances(group: pa.Table) -> pa.Table:
 
 
 def source_divergence(
-    documents: DataFrame, min_documents: int = 30, top_terms: int = 50, held_words: int = 200_000, part_cells: int = 400_000
+    documents: DataFrame, min_documents: int = 30, top_terms: int = 50, held_words: int = 200_000, part_cells: int = 50_000
 ) -> DataFrame:
     """``lang, source, part, item, value, rank``: what sets each source of a language apart.
 
