@@ -35,6 +35,29 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all([null_counts(df, name) for name, df in tables.items()])
 
 
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, column_name, row_count, null_count, distinct_count, text_length`` of every column.
+
+    ``text_length`` is the number of characters in a text column, NULL for others.  Equal values of
+    a column are counted together first, so that a very common one is never gathered.
+    """
+    parts = []
+    for name, df in tables.items():
+        texts = [f.name for f in df.schema if f.dataType.typeName() == "string"]
+        values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]))
+        counts = df.select(values.alias("_v")).groupBy("_v.column_name", "_v.value").agg(F.count(F.lit(1)).alias("rows"))
+        found = counts.groupBy("column_name").agg(
+            F.sum("rows").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"), F.sum(F.length("value") * F.col("rows")).alias("characters"),
+        )
+        columns = df.sparkSession.createDataFrame([(c, c in texts) for c in df.columns], "column_name string, is_text boolean")
+        parts.append(columns.join(found, "column_name", "left").na.fill(0).select(
+            F.lit(name).alias("table_name"), "column_name", "row_count", "null_count", "distinct_count",
+            F.when(F.col("is_text"), F.col("characters")).alias("text_length"),
+        ))
+    return _union_all(parts)
+
+
 def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Rows, distinct keys (NULL counting as one value) and surplus rows of one table.
 
