@@ -35,6 +35,16 @@ def list_files(spark: SparkSession, folder: str, endings: tuple[str, ...]) -> di
     return dict(sorted(found.items()))
 
 
+def finished_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Folders below ``folder`` that match ``pattern`` and that Spark has marked complete, relative to it, in order."""
+    where, system = _system(spark, folder)
+    if not system.exists(where):
+        return []
+    base = system.getFileStatus(where).getPath().toUri().getPath().rstrip("/") + "/"
+    marks = system.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(where, f"{pattern}/_SUCCESS"))
+    return sorted(m.getPath().getParent().toUri().getPath().removeprefix(base) for m in marks)
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The text up to the first ``\\n`` of a file, unpacked if its name says that it is packed; None if it is empty."""
     jvm = spark.sparkContext._jvm

@@ -11,6 +11,7 @@ the last complete version: no row is lost or counted twice however often the str
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from shoplens.functions.dates import MICROS_PER_DAY, micros_since_day_start, ord
 from shoplens.functions.money import from_cents, sum_cents
 from shoplens.operators.upsert import fold_arrivals, store_arrivals
 from shoplens.schemas import ORDERS
+from shoplens.sources.storage import first_line
 
 
 def on_time(feed: DataFrame, within_days: int = 31) -> DataFrame:
@@ -49,7 +51,9 @@ def start_current_orders_stream(
         feed = row_filter(feed)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        store_arrivals(batch, table_dir, batch_id)
+        # The checkpoint names the stream: one that starts anew counts its batches from 0 again.
+        stream = json.loads(first_line(batch.sparkSession, f"{checkpoint_dir}/metadata"))["id"]
+        store_arrivals(batch, table_dir, batch_id, stream)
         if batch_id % fold_every == fold_every - 1:
             fold_arrivals(batch.sparkSession, table_dir)
 

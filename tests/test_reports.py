@@ -134,3 +134,17 @@ def test_interrupted_fold_loses_nothing(spark, sf001, tmp_path):
     (half / "part-00000.parquet").write_bytes(b"cut short")
     assert read_current_table(spark, str(table)).count() == before
     assert_same_rows(fold_arrivals(spark, str(table)), sf001, SQL["orders_latest_upsert"])
+
+
+def test_restarted_streams_and_merges_all_reach_the_table(spark, sf001, tmp_path):
+    from shoplens.operators.upsert import merge_into_current
+    from shoplens.sources.tables import read_table
+    from shoplens.streaming.orders import order_ingest, run_to_completion, start_current_orders_stream
+
+    feed, table = read_table(spark, sf001, "shop_orders"), str(tmp_path / "tables")
+    parts = [feed.where(F.pmod(F.xxhash64("ingestedAt"), F.lit(4)) == i) for i in range(4)]
+    for part in (0, 1):
+        parts[part].coalesce(1).write.parquet(str(tmp_path / f"feed-{part}"))
+        run_to_completion(start_current_orders_stream(spark, str(tmp_path / f"feed-{part}"), table, str(tmp_path / f"checkpoint-{part}"), fold_every=1))
+        merge_into_current(spark, table, parts[part + 2])
+    assert_same_rows(order_ingest(spark, str(tmp_path / "feed-1"), str(tmp_path)), sf001, SQL["orders_latest_upsert"])
