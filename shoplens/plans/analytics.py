@@ -8,7 +8,7 @@ from shoplens.operators import customers as cust
 from shoplens.operators import lines as ln
 from shoplens.operators import orders as ords
 from shoplens.operators import products as prod
-from shoplens.operators import quality
+from shoplens.operators import quality, recommend
 from shoplens.operators import summary
 from shoplens.sources import landing
 from shoplens.sources.tables import Shop
@@ -361,5 +361,10 @@ def stock_reorder_plan(spark: SparkSession, folder: str, horizon_days: int = 30)
     return ln.stock_reorder_plan(shop.products, shop.lines, shop.orders, horizon_days)
 
 
+def product_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    shop = Shop(spark, folder)
+    return recommend.product_recommendations(shop.orders, shop.lines, shop.products, k)
+
+
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     return landing.infer_csv_columns(Shop(spark, folder).landing)
