@@ -42,6 +42,14 @@ def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(ORDERS).parquet(f"{table_path}/current/n={versions[-1]}")
 
 
+def read_arrivals(spark: SparkSession, table_path: str) -> DataFrame:
+    """All feed rows stored so far; a row that came in two batches is there twice."""
+    stored = finished_folders(spark, f"{table_path}/arrivals", "source=*/n=*")
+    if not stored:
+        return spark.createDataFrame([], ORDERS)
+    return spark.read.schema(ORDERS).parquet(*[f"{table_path}/arrivals/{name}" for name in stored])
+
+
 def fold_arrivals(spark: SparkSession, table_path: str) -> DataFrame:
     """Merge all batches that the table hasn't taken in yet into a new version of it, and return it.
 
@@ -72,8 +80,7 @@ def merge_into_history(spark: SparkSession, table_path: str, arrivals: DataFrame
     arrivals: batches give the same table in any order.
     """
     _store_next(arrivals, table_path)
-    stored = finished_folders(spark, f"{table_path}/arrivals", "source=*/n=*")
-    history = order_versions(spark.read.schema(ORDERS).parquet(*[f"{table_path}/arrivals/{name}" for name in stored]))
+    history = order_versions(read_arrivals(spark, table_path))
     version = max([-1, *_versions(spark, f"{table_path}/history")]) + 1
     history.write.mode("overwrite").parquet(f"{table_path}/history/n={version}")
     return spark.read.schema(history.schema).parquet(f"{table_path}/history/n={version}")

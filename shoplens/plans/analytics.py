@@ -8,7 +8,7 @@ from shoplens.operators import customers as cust
 from shoplens.operators import lines as ln
 from shoplens.operators import orders as ords
 from shoplens.operators import products as prod
-from shoplens.operators import quality, recommend
+from shoplens.operators import buyers, quality, recommend, sales
 from shoplens.operators import summary
 from shoplens.sources import landing
 from shoplens.sources.tables import Shop
@@ -366,5 +366,23 @@ def product_recommendations(spark: SparkSession, folder: str, k: int = 10) -> Da
     return recommend.product_recommendations(shop.orders, shop.lines, shop.products, k)
 
 
+def price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    shop = Shop(spark, folder)
+    return sales.price_changes(shop.lines, shop.orders)
+
+
+def purchase_rules(spark: SparkSession, folder: str, min_orders: int = 5, min_confidence: float = 0.2) -> DataFrame:
+    return sales.purchase_rules(Shop(spark, folder).lines, min_orders, min_confidence)
+
+
+def sales_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    shop = Shop(spark, folder)
+    return sales.sales_anomalies(shop.lines, shop.orders)
+
+
+def reorder_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return buyers.reorder_survival(Shop(spark, folder).orders)
+
+
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     return landing.infer_csv_columns(Shop(spark, folder).landing)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.operators import buyers
 from shoplens.operators import customers as cust
 from shoplens.operators import lines as ln
 from shoplens.operators import orders as ords
@@ -252,6 +253,14 @@ def customer_master(spark: SparkSession, folder: str, out_dir: str | None = None
     return combine_firms(shop.customers, shop.orders, spark.read.schema(masters.schema).parquet(f"{out}/master_numbers"))
 
 
+def customer_overlap(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store a sketch of the customers of every month and category in ``out_dir``; compare them from there."""
+    shop = Shop(spark, folder)
+    out = out_dir or fresh_work_dir(spark, "customer_sketches")
+    files.write_parquet(buyers.customer_sketches(shop.orders, shop.lines, shop.products), out)
+    return buyers.customer_overlap(spark, out)
+
+
 def sales_warehouse_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write ``customers``, ``products``, ``dates`` and ``sales`` below ``out_dir`` and return the sales facts.
 

@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.dates import MICROS_PER_DAY, micros_since_day_start, order_month
 from shoplens.functions.money import from_cents, sum_cents
-from shoplens.operators.upsert import fold_arrivals, store_arrivals
+from shoplens.operators.exposure import credit_exposure_periods
+from shoplens.operators.upsert import fold_arrivals, read_arrivals, store_arrivals
 from shoplens.schemas import ORDERS
 from shoplens.sources.storage import first_line
 
@@ -91,3 +92,13 @@ def daily_revenue(spark: SparkSession, source_dir: str, work_dir: str, files_per
     current = order_ingest(spark, source_dir, work_dir, files_per_batch, lambda feed: on_time(feed, within_days))
     days = current.groupBy("orderDate").agg(F.count(F.lit(1)).alias("order_count"), sum_cents("totalAmount").alias("_cents"))
     return days.select("orderDate", "order_count", from_cents("_cents").alias("revenue")).orderBy("orderDate")
+
+
+def credit_exposure_alerts(spark: SparkSession, source_dir: str, customers: DataFrame, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Periods in which customers' open orders were above their credit limit, after catching up with the feed files.
+
+    They follow from all rows stored so far, so a restart neither loses nor repeats one.
+    """
+    table = f"{work_dir}/tables"
+    run_to_completion(start_current_orders_stream(spark, source_dir, table, f"{work_dir}/checkpoint", files_per_batch=files_per_batch))
+    return credit_exposure_periods(read_arrivals(spark, table), customers)
