@@ -217,7 +217,7 @@ def basket_product_pairs(order_lines: DataFrame, min_orders: int = 5) -> DataFra
         .where(F.col("_orders") >= F.lit(min_orders))
         .select("productCode")
     )
-    kept = baskets.join(frequent, "productCode", "left_semi")
+    kept = written_table(order_lines.sparkSession, baskets.join(frequent, "productCode", "left_semi"), "pruned-baskets")
     a = kept.select("orderNumber", F.col("productCode").alias("product_a"))
     b = kept.select("orderNumber", F.col("productCode").alias("product_b"))
     return (

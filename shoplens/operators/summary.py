@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.money import mean_half_up, mean_unrounded, sum_cents
+from shoplens.functions.money import from_cents, mean_half_up, mean_unrounded, sum_cents
 from shoplens.operators.dedup import current_order_records
-from shoplens.operators.lines import line_revenue_total, order_values_from_lines
+from shoplens.operators.lines import order_values_from_lines
 from shoplens.operators.metrics import metric_rows
 
 ENGLISH_LABELS = ("Total Customers", "Total Products", "Total Orders")
@@ -57,12 +57,8 @@ def summary_from_lines(
     counts = summary_counts(customers, products, shop_orders)
     if order_lines is None:
         return counts.unionByName(_revenue_from_orders(shop_orders, False))
-    revenue = metric_rows(line_revenue_total(order_lines, products, shop_orders, customers), [("Total Revenue", "totalRevenue")])
     values = order_values_from_lines(order_lines, products, shop_orders, customers)
-    avg = metric_rows(
-        values.agg(F.sum("value_cents").alias("_s"), F.count("value_cents").alias("_n")).select(
-            mean_unrounded("_s", "_n").alias("avg")
-        ),
-        [("Average Order Value", "avg")],
+    both = values.agg(F.sum("value_cents").alias("_s"), F.count("value_cents").alias("_n")).select(
+        from_cents("_s").alias("rev"), mean_unrounded("_s", "_n").alias("avg")
     )
-    return counts.unionByName(revenue).unionByName(avg)
+    return counts.unionByName(metric_rows(both, [("Total Revenue", "rev"), ("Average Order Value", "avg")]))

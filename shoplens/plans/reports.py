@@ -25,7 +25,7 @@ from shoplens.operators.graph import master_numbers
 from shoplens.operators.metrics import report_rows
 from shoplens.operators.upsert import merge_into_current, merge_into_history
 from shoplens.schemas import CUSTOMERS, ORDER_RECORD
-from shoplens.session import fresh_work_dir
+from shoplens.session import fresh_work_dir, written_table
 from shoplens.sources import files
 from shoplens.sources.landing import latest_landed_orders, parse_landed_orders
 from shoplens.sources.tables import Shop
@@ -104,7 +104,7 @@ def exploration_report(spark: SparkSession, folder: str, out_dir: str | None = N
     """
     shop = Shop(spark, folder)
     out = out_dir or fresh_work_dir(spark, "exploration_report")
-    current = current_orders(shop.orders).checkpoint()
+    current = current_orders(shop.orders).checkpoint()  # stays dealt out by order, which spares later shuffles
     parts = exploration_components(shop.customers, shop.products, shop.orders, shop.optional_lines(), current)
     summary_df = dict((n, d) for n, d, _ in parts)["summary_from_orders"]
     files.write_csv(summary_df, f"{out}/summary", header=True, single_file=True)
@@ -116,8 +116,8 @@ def exploration_report(spark: SparkSession, folder: str, out_dir: str | None = N
 
 def analysis_components(shop: Shop) -> list[tuple[str, DataFrame, list[str]]]:
     """The exported analysis reports as (folder name, result, key columns)."""
-    customers, products, orders = shop.customers, shop.products, shop.orders
-    lines = shop.optional_lines()
+    customers, products, lines = shop.customers, shop.products, shop.optional_lines()
+    orders = current_orders(shop.orders).checkpoint()
     parts = [
         ("summary", summary.summary_from_lines(customers, products, orders, lines), ["Metric"]),
         ("clients_by_segment", cust.customers_by_segment(customers), ["customerSegment"]),
@@ -225,7 +225,7 @@ def landing_orders_ingest(spark: SparkSession, folder: str, out_dir: str | None
     """
     shop = Shop(spark, folder)
     out = out_dir or fresh_work_dir(spark, "landing_orders_ingest")
-    parsed = parse_landed_orders(shop.landing)
+    parsed = written_table(spark, parse_landed_orders(shop.landing), "landed-orders")
     files.write_parquet(parsed.where(F.col("reason").isNotNull()).select("file_path", "line_number", "line", "reason"), f"{out}/quarantine")
     landed = latest_landed_orders(parsed)
     current = current_order_records(shop.orders).join(landed.select("orderNumber"), "orderNumber", "left_anti")

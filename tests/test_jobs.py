@@ -175,7 +175,8 @@ def test_cancellation_model_learns_a_planted_signal(spark):
         day = dt.date(2024, 1, 1) + dt.timedelta(days=rng.randrange(300))
         rows.append((i, day, day + dt.timedelta(days=5), "Cancelled" if cancelled else "Shipped", i % 50,
                      round(rng.uniform(10, 500), 2), pay, T0))
-    scored, auc = learn.order_cancellation_model(spark.createDataFrame(rows, ORDERS), spark.createDataFrame(customers, CUSTOMERS))
+    scored = learn.order_cancellation_model(spark.createDataFrame(rows, ORDERS), spark.createDataFrame(customers, CUSTOMERS))
+    auc = learn.held_out_auc(scored)
     assert auc > 0.75
     assert scored.count() == 4000 and scored.where("split = 'test'").count() > 500
 
