@@ -6,6 +6,7 @@ session's shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import secrets
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,12 @@ from shoplens.operators import orders as ords
 from shoplens.operators import products as prod
 from shoplens.operators import quality
 from shoplens.operators import summary
+from shoplens.operators.cleanup import CATEGORICAL, clean_values, with_clean_values
+from shoplens.operators.daily_sales import refresh_daily_sales
 from shoplens.operators.dedup import current_order_records, current_orders, distinct_customers
 from shoplens.operators.graph import customer_master as combine_firms
 from shoplens.operators.graph import master_numbers
+from shoplens.operators.masking import masked
 from shoplens.operators.metrics import report_rows
 from shoplens.operators.upsert import merge_into_current, merge_into_history
 from shoplens.schemas import CUSTOMERS, ORDER_RECORD
@@ -261,6 +265,35 @@ def customer_overlap(spark: SparkSession, folder: str, out_dir: str | None = Non
     return buyers.customer_overlap(spark, out)
 
 
+def daily_sales_refresh(spark: SparkSession, folder: str, table_dir: str | None = None, batch: int = 0) -> DataFrame:
+    """Take the rows in ``folder`` into the maintained table of daily sales as one batch, and return the table."""
+    shop = Shop(spark, folder)
+    return refresh_daily_sales(spark, table_dir or fresh_work_dir(spark, "daily_sales"), batch, shop.orders, shop.lines, shop.products)
+
+
+def shop_value_cleanup(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write cleaned ``customers``, ``products`` and ``shop_orders`` below ``out_dir``; return what became of each value."""
+    shop = Shop(spark, folder)
+    out = out_dir or fresh_work_dir(spark, "clean_tables")
+    tables = {name: shop.table(name) for name in CATEGORICAL}
+    values = written_table(spark, clean_values(tables), "clean-values")
+    for name, table in tables.items():
+        files.write_parquet(with_clean_values(table, name, values), f"{out}/{name}.parquet")
+    return values
+
+
+def shop_data_masking(spark: SparkSession, folder: str, secret: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write masked ``customers`` and ``shop_orders`` below ``out_dir`` and return the customers.
+
+    The same ``secret`` gives the same masks again; without one, a new random one is used and forgotten.
+    """
+    shop = Shop(spark, folder)
+    out, secret = out_dir or fresh_work_dir(spark, "masked_tables"), secret or secrets.token_hex(32)
+    for name in ("customers", "shop_orders"):
+        files.write_parquet(masked(shop.table(name), secret), f"{out}/{name}.parquet")
+    return spark.read.schema(CUSTOMERS).parquet(f"{out}/customers.parquet")
+
+
 def sales_warehouse_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write ``customers``, ``products``, ``dates`` and ``sales`` below ``out_dir`` and return the sales facts.
 
