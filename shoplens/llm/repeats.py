@@ -351,18 +351,22 @@ def without_repeats(documents: DataFrame, length: int = 400, order: int = 7, wor
 
 
 def repeat_digest(documents: DataFrame, length: int = 400) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of ``documents``."""
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, text`` for every row of ``documents``.
+
+    ``text`` is what remains; a character that a cut goes through shows as U+FFFD.
+    """
     rows = _numbered(documents.select(F.col("doc_id").cast("long"), "text"))
     text = F.coalesce("text", F.lit(""))
-    whole = rows.select("row_id", "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("whole"))
+    whole = rows.select("row_id", "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("whole"), text.alias("text"))
     cut = _cut_rows(rows, length, order=7).select(
         "row_id",
         F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"]).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("rest"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
     cut = written_table(documents.sparkSession, cut, "repeat-digest")
     none = F.lit(0).cast("long")
     return whole.join(cut, "row_id", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
-        F.coalesce("rest", "whole").alias("kept_sha256"),
+        F.coalesce("rest", "whole").alias("kept_sha256"), F.coalesce("kept_text", "text").alias("text"),
     )

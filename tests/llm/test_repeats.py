@@ -66,8 +66,10 @@ def test_digest_has_every_row(spark):
     shared = "".join(rng.choices("abcdefgh ", k=450))
     texts = [None, "", shared, "start " + shared, shared[:399], "x" * 401, "x" * 400 + "é", shared + shared]
     docs = spark.createDataFrame([(i, t, "other") for i, t in enumerate(texts)], "doc_id long, text string, refs string")
-    got = {r.doc_id: tuple(r)[1:] for r in repeat_digest(docs).collect()}
+    found = repeat_digest(docs).collect()
+    got = {r.doc_id: tuple(r)[1:5] for r in found}
     assert [got[i] for i in range(len(texts))] == expected(texts, 400)
+    assert all(hashlib.sha256(r.text.encode()).hexdigest() == r.kept_sha256 for r in found)
 
 
 def test_repeated_rows_and_no_rows(spark):
@@ -85,7 +87,7 @@ def test_long_texts_without_an_id_or_with_a_shared_one(spark):
     rows = [(None, letters(90) + shared), (None, letters(500)), (1, shared + letters(80)), (1, letters(600)), (None, "short")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     want = expected([t for _, t in rows], 400)
-    assert sorted(tuple(r)[1:] for r in repeat_digest(docs).collect()) == sorted(want) and sum(w[1] > 0 for w in want) == 2
+    assert sorted(tuple(r)[1:5] for r in repeat_digest(docs).collect()) == sorted(want) and sum(w[1] > 0 for w in want) == 2
     kept = {(i, hashlib.sha256(t.encode()).hexdigest()) for i, t in without_repeats(docs).collect()}
     assert kept == {(i, w[3]) for (i, _), w in zip(rows, want)}
 
