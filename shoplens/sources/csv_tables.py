@@ -16,11 +16,12 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.schemas import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS
+from shoplens.session import written_table
 from shoplens.sources.files import CSV_OPTIONS
 from shoplens.sources.storage import first_line, list_files, path_exists
 
@@ -68,11 +69,10 @@ def import_csv_tables(spark: SparkSession, source: str, target: str) -> dict[str
     for name, schema in IMPORTED.items():
         if not path_exists(spark, f"{source}/{name}"):
             continue
-        rows = read_headered_csv(spark, f"{source}/{name}", schema)
-        seen = Observation()
-        good = rows.observe(seen, F.count(_REJECTED).alias("rejected")).where(F.col(_REJECTED).isNull()).drop(_REJECTED)
-        good.write.mode("overwrite").parquet(f"{target}/{name}.parquet")
-        if seen.get["rejected"]:
-            rows.where(F.col(_REJECTED).isNotNull()).withColumnRenamed(_REJECTED, "line").write.mode("overwrite").parquet(f"{target}/rejected/{name}")
+        rows = written_table(spark, read_headered_csv(spark, f"{source}/{name}", schema), f"csv-{name}")
+        rows.where(F.col(_REJECTED).isNull()).drop(_REJECTED).write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+        rejected = rows.where(F.col(_REJECTED).isNotNull())
+        if not rejected.isEmpty():
+            rejected.withColumnRenamed(_REJECTED, "line").write.mode("overwrite").parquet(f"{target}/rejected/{name}")
         loaded[name] = spark.read.schema(schema).parquet(f"{target}/{name}.parquet")
     return loaded
