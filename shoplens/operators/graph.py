@@ -4,8 +4,8 @@ Components come from alternating *large-star* and *small-star* steps: each node
 re-links its larger neighbours, then its smaller ones, to the smallest node it
 knows.  Chains shrink geometrically, so a chain of a thousand links settles in a
 few rounds, and there is no limit on rounds.  A step is an aggregate with
-map-side combine and a join, so a node with very many links is never gathered
-into one task.  Each round's links are written to the shared checkpoint folder:
+map-side combine and a join that Spark can split where a node has very many
+links.  Each round's links are written to the shared checkpoint folder:
 lineage stays short and a lost executor costs one round at most.
 """
 
@@ -21,10 +21,19 @@ from shoplens.operators.dedup import distinct_customers
 from shoplens.session import written_table
 
 
+def splittable(lookup: DataFrame) -> DataFrame:
+    """``lookup``, an aggregate about to be joined on its own key, so that hot keys of the join can be split.
+
+    Spark splits a hot key only where both sides are shuffled for the join.  An aggregate already
+    lies by its key and is not; dealing its few rows out by all their columns brings the shuffle back.
+    """
+    return lookup.repartition(F.xxhash64(*lookup.columns))
+
+
 def _relink(pairs: DataFrame) -> DataFrame:
     """``(node, other)`` pairs, each other being linked to the smallest node seen from ``node``."""
     lowest = pairs.groupBy("node").agg(F.min(F.least("node", "other")).alias("root"))
-    return pairs.join(lowest, "node")
+    return pairs.join(splittable(lowest), "node")
 
 
 def linked_components(links: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ import random
 
 import pytest
 
-from shoplens.operators.graph import connected_components, linked_components
+from pyspark.sql import functions as F
+
+from shoplens.operators.graph import _relink, connected_components, linked_components
 
 
 def roots(pairs):
@@ -52,3 +54,22 @@ def test_key_shared_by_very_many_records(spark):
     assert {r.node: r.component for r in found.collect()} == {
         **dict.fromkeys(range(10_000), 0), **{i: i - i % 2 for i in range(20_000, 20_010)}
     }
+
+
+def test_join_of_a_node_with_half_of_all_links_is_split(spark):
+    """With thresholds set low, the plan of a step shows that Spark splits the hot node."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20kb",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    pairs = spark.range(0, 200_000, 1, 8).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("node"), (F.col("id") + 1).alias("other"))
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        step = _relink(pairs)
+        assert len(step.collect()) == 200_000
+        assert "skew=true" in step._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
