@@ -12,7 +12,8 @@ they are compared inside one task, which emits a spanning set of links and never
 all pairs.  If more share it than ``block_limit``, comparing them all would grow
 with the square of their number.  Those meet at midpoints instead: two fingerprints
 at distance 4 are both within 2 bits of some third value, so each one is listed
-under all values within half the distance, and members of a list are linked.
+under all values within half the distance, and members of a list are linked.  At
+an odd distance one of the two is a bit further from it than the other.
 Both ways are exact.
 """
 
@@ -26,9 +27,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.llm.texts import in_small_batches, slices
-from shoplens.operators.graph import linked_components
+from shoplens.operators.graph import linked_components, splittable
 from shoplens.session import written_table
 
 HASH_SEED = 42
@@ -59,14 +61,15 @@ def fingerprint(text: str | None, words_per_shingle: int = 4) -> int:
 
 
 def fingerprints(documents: DataFrame, words_per_shingle: int = 4) -> DataFrame:
-    """``doc_id, fingerprint`` of every row; the fingerprint is a signed 64-bit integer."""
+    """Every row of ``documents`` with a ``fingerprint``, a signed 64-bit integer, in place of its ``text``."""
+    schema = StructType([f for f in documents.schema if f.name != "text"]).add("fingerprint", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             bits = np.array([fingerprint(t, words_per_shingle) for t in batch["text"].to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(bits.view(np.int64))], ["doc_id", "fingerprint"])
+            yield batch.drop_columns(["text"]).append_column("fingerprint", pa.array(bits.view(np.int64)))
 
-    return in_small_batches(documents).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return in_small_batches(documents).mapInArrow(run, schema)
 
 
 def _spanning_links(values: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -127,11 +130,16 @@ def _compare_runs(max_bits: int):
 
 
 def _midpoint_links(heavy: DataFrame, max_bits: int) -> DataFrame:
-    """Links among fingerprints that share a value within half of ``max_bits``."""
+    """Links among fingerprints that share a value within half of ``max_bits``.
+
+    At an odd distance a list also holds members one bit further off; these are linked to
+    the nearer ones only.
+    """
     masks = [0]
     for bits in range(1, (max_bits + 1) // 2 + 1):
         masks += [sum(1 << b for b in chosen) for chosen in combinations(range(64), bits)]
     flips = np.array(masks, np.uint64).view(np.int64)
+    inner = np.bitwise_count(flips.view(np.uint64)) <= max_bits // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,12 +147,13 @@ def _midpoint_links(heavy: DataFrame, max_bits: int) -> DataFrame:
             for at in range(0, len(all_values), 256):
                 values = all_values[at : at + 256]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((values[:, None] ^ flips).ravel()), pa.array(np.repeat(values, len(flips)))], ["midpoint", "fingerprint"]
+                    [pa.array((values[:, None] ^ flips).ravel()), pa.array(np.repeat(values, len(flips))), pa.array(np.tile(inner, len(values)))],
+                    ["midpoint", "fingerprint", "inner"],
                 )
 
-    listed = heavy.select("fingerprint").mapInArrow(run, "midpoint long, fingerprint long")
-    lowest = listed.groupBy("midpoint").agg(F.min("fingerprint").alias("b"), F.max("fingerprint").alias("top")).where("b < top")
-    near = listed.join(lowest.drop("top"), "midpoint").where("fingerprint <> b")
+    listed = heavy.select("fingerprint").mapInArrow(run, "midpoint long, fingerprint long, inner boolean")
+    lowest = listed.groupBy("midpoint").agg(F.min(F.when(F.col("inner"), F.col("fingerprint"))).alias("b"), F.count(F.lit(1)).alias("held"))
+    near = listed.drop("inner").join(lowest.where("held > 1").drop("held"), "midpoint").where("fingerprint <> b")
     return near.select(F.col("fingerprint").alias("a"), "b").distinct()
 
 
@@ -180,27 +189,33 @@ def near_duplicate_components(
     other.  Repeated rows are kept; a row without a ``doc_id`` joins its fingerprint's
     component.  Other columns are ignored.
     """
-    spark = documents.sparkSession
-    prints = written_table(spark, fingerprints(documents, words_per_shingle), "simhash")
+    return _with_components(fingerprints(documents.select(F.col("doc_id").cast("long"), "text"), words_per_shingle), max_bits, block_limit)
+
+
+def _with_components(prints: DataFrame, max_bits: int, block_limit: int = 20_000) -> DataFrame:
+    """``doc_id, fingerprint`` and the smallest ``doc_id`` of the component; ids can have any type with an order."""
+    spark = prints.sparkSession
+    prints = written_table(spark, prints, "simhash")
     first = written_table(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "simhash-distinct")
     links = fingerprint_links(first.select("fingerprint"), max_bits, block_limit)
     linked = linked_components(links).withColumnRenamed("node", "fingerprint")
     grouped = first.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     lowest = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    members = grouped.join(lowest, "component").select("fingerprint", "component_id")
+    members = grouped.join(splittable(lowest), "component").select("fingerprint", "component_id")
     return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_group(documents: DataFrame, words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``documents`` without near duplicates: of each component the smallest ``doc_id`` stays.
+    """``documents`` without near duplicates: of each component the row with the smallest ``doc_id`` stays.
 
-    Rows that share an id count as one document, of which one row stays.  Rows without an id all stay.
+    Rows are told apart by a number of their own.  So different texts that share an id all stay,
+    and of copies without an id, or under the same one, one stays.
     """
     spark = documents.sparkSession
-    groups = near_duplicate_components(documents.select("doc_id", "text"), words_per_shingle, max_bits)
-    spare = written_table(spark, groups.where("doc_id <> component_id").select("doc_id").distinct(), "simhash-spare")
-    kept = documents.join(spare, "doc_id", "left_anti")
-    shared = written_table(spark, documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "simhash-shared-ids")
-    if shared.isEmpty():
-        return kept
-    return kept.join(shared, "doc_id", "left_anti").unionByName(kept.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    rows = documents.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("document"))
+    rows = written_table(spark, rows, "simhash-rows")  # stored, as Spark may number rows differently when it reads them again
+    doc_id = F.col("document.doc_id")
+    place = F.struct(doc_id.isNull().alias("nameless"), doc_id.alias("doc_id"), "row_id").alias("doc_id")
+    groups = _with_components(fingerprints(rows.select(place, "document.text"), words_per_shingle), max_bits)
+    spare = written_table(spark, groups.where("doc_id <> component_id").select("doc_id.row_id"), "simhash-spare")
+    return rows.join(spare, "row_id", "left_anti").select("document.*")

@@ -5,7 +5,7 @@ import random
 import pytest
 import xxhash
 
-from shoplens.llm.simhash import fingerprint, near_duplicate_components
+from shoplens.llm.simhash import fingerprint, fingerprint_links, near_duplicate_components, one_of_each_group
 from tests.test_graph import roots
 
 
@@ -56,3 +56,27 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     got = sorted((r.doc_id or 0, r.component_id) for r in near_duplicate_components(docs).collect())
     assert got == [(0, 5), (5, 5), (5, 5), (9, 9)]
     assert near_duplicate_components(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("max_bits", [2, 3, 4])
+@pytest.mark.parametrize("block_limit", [20_000, 1])
+def test_links_keep_to_the_distance(spark, max_bits, block_limit):
+    rng = random.Random(max_bits)
+    values = {0, 0b1111, 0b111 << 40}
+    for _ in range(60):
+        base = rng.getrandbits(63)
+        values |= {base, *(base ^ sum(1 << b for b in rng.sample(range(63), n)) for n in (2, 3, 4, 5))}
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    links = [(r.a, r.b) for r in fingerprint_links(prints, max_bits, block_limit).collect()]
+    want = roots([(a, b) for a in values for b in values if (a ^ b).bit_count() <= max_bits])
+    assert roots(links + [(v, v) for v in values]) == want
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Different texts under one id all stay; copies go, with or without an id."""
+    text = lambda n: " ".join(f"{n}word{i}" for i in range(90))
+    rows = [(1, text(1), "a"), (1, text(2), "b"), (None, text(3), "c"), (None, text(3), "d"), (9, text(1), "e"), (None, text(2), "f"), (7, None, "g"), (8, "", "h")]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, row_id string"))
+    assert kept.columns == ["doc_id", "text", "row_id"]
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect() if r.text) == [(0, text(3)), (1, text(1)), (1, text(2))]
+    assert [r.row_id for r in kept.collect() if not r.text] == ["g"]
