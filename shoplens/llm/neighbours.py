@@ -59,15 +59,16 @@ class Tree:
     def visits(self, vectors: np.ndarray, limit: int, sizes: np.ndarray, least: int) -> list[list[int]]:
         """Leaves in best-bin-first order: ``limit`` of them, or more until they hold ``least`` vectors."""
         result = []
-        for near in (self._fitted(vectors) @ self.centres.T).tolist():
+        for vector in self._fitted(vectors):
             queue, order, held = [(0.0, 0)], [], 0
             while queue and (len(order) < limit or held < least):
                 node = heappop(queue)[1]
                 if self.leaf[node] >= 0:
                     order.append(int(self.leaf[node]))
                     held += int(sizes[self.leaf[node]])
-                for child in self.children[node]:
-                    heappush(queue, (-near[child], child))
+                below = self.children[node]
+                for child, near in zip(below, (self.centres[below.start : below.stop] @ vector).tolist()):
+                    heappush(queue, (-near, child))
             result.append(order)
         return result
 
@@ -148,7 +149,9 @@ def nearest_neighbours(
     rows, queries = usable(embeddings, allow_zero=False), usable(queries, allow_zero=False)
     mix = F.xxhash64("vec_id")
     total = rows.count()
-    sample = rows.orderBy(mix, "vec_id").limit(sample_rows).toArrow()
+    # Only about twice the sample is sorted, so no task gets its full size from every partition.
+    share = int(min(1.0, 2 * sample_rows / max(total, 1)) * (1 << 40)) + 1
+    sample = rows.where(F.pmod(mix, F.lit(1 << 40)) < share).orderBy(mix, "vec_id").limit(sample_rows).toArrow()
     tree = grow(matrix(sample["embedding"].combine_chunks()), leaf_rows * min(1.0, sample_rows / max(total, 1)))
     leaves = int(tree.leaf.max()) + 1
 
