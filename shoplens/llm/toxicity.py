@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.repeats import SuffixNames
 from shoplens.llm.texts import byte_array, in_small_batches, slices
+from shoplens.session import written_table
 
 # Bytes that make up words: ASCII letters and digits, and all of a non-ASCII letter.
 _WORD = np.zeros(256, bool)
@@ -223,11 +224,15 @@ def _without_copies(found: Tokens, samples: int = 64) -> np.ndarray:
     return single
 
 
-def train(texts: pa.Array, toxic: np.ndarray, min_texts: int = 5, rounds: int = 60, width: int = 32) -> ToxicityModel:
+def train(
+    texts: pa.Array, toxic: np.ndarray, min_texts: int = 5, rounds: int = 60, width: int = 32, plain_sequences: int = 5000
+) -> ToxicityModel:
     """Fit the model on labelled texts.
 
     A word is offending when at least ``min_texts`` different toxic texts use it and it is over
     20 times likelier there than elsewhere.  ``width`` cuts training sequences to words around each other.
+    All sequences with an offending word are trained on, and of the others an even selection of
+    ``plain_sequences`` to twice as many, or all if there are fewer.
     """
     found = all_tokens(texts)
     text_of = np.repeat(np.arange(len(texts)), np.diff(found.bounds))
@@ -248,7 +253,7 @@ def train(texts: pa.Array, toxic: np.ndarray, min_texts: int = 5, rounds: int =
         return ToxicityModel(names[:0], np.zeros(0), 0.0, np.zeros((2, 2)), curve)
     places, real = _sequences(found, width)
     useful = (real & (word[places] < len(chosen))).any(1)
-    useful[:: max(1, len(useful) // 5000)] = True
+    useful[:: max(1, len(useful) // plain_sequences)] = True
     places, real = places[useful], real[useful]
     weights, moves = _train_chain(np.where(real, word[places], len(chosen)), label[places] & real, real, len(chosen), rounds)
     model = ToxicityModel(names[chosen], weights[:-1], weights[-1], moves, curve)
@@ -263,16 +268,25 @@ def train(texts: pa.Array, toxic: np.ndarray, min_texts: int = 5, rounds: int =
     return model
 
 
-def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = 6_000) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = 6_000, sample_bytes: int = 64 << 20) -> ToxicityModel:
     """Train on at most ``sample_rows`` labelled documents, picked by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); other labels and NULLs are left out.  Only
-    the text is an input.  The sample bounds what reaches the driver at any corpus size.
+    the text is an input.  The sample bounds what reaches the driver at any corpus size: one text
+    for each id, and none that would take all texts together over ``sample_bytes``.
     """
+    spark = documents.sparkSession
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     picked = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(picked), "doc_id")
-    table = rows.select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
+    rows = written_table(spark, rows.groupBy("doc_id").agg(F.min(F.struct("text", "toxic")).alias("example")), "toxicity-sample")
+    left, fits = sample_bytes, []
+    for doc_id, size in rows.select("doc_id", F.octet_length("example.text")).orderBy(F.xxhash64("doc_id"), "doc_id").collect():
+        if size <= left:
+            left -= size
+            fits.append(doc_id)
+    chosen = F.broadcast(spark.createDataFrame(pa.table({"doc_id": pa.array(fits, pa.int64())})))
+    table = rows.join(chosen, "doc_id").select("doc_id", "example.*").toArrow().sort_by("doc_id")
     return train(table["text"].combine_chunks(), table["toxic"].to_numpy().astype(np.int64))
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shoplens.llm import toxicity
 from shoplens.llm.toxicity import ToxicityModel, tokens, toxicity_scores
 
 
@@ -84,3 +85,13 @@ def test_without_labels_or_documents(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert [0 <= r.score <= 1 for r in toxicity_scores(docs, none).collect()] == [True]
     assert toxicity_scores(docs.limit(0), none).collect() == []
+
+
+def test_sample_holds_one_text_for_each_id_and_few_bytes(spark, monkeypatch):
+    """Made-up labelled texts: one is larger than the sample may be, one is stored often."""
+    rows = [(1, "x" * 5000), (2, "short"), (3, None), *[(4, "again")] * 50]
+    seen = []
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic: seen.append((texts.to_pylist(), toxic.tolist())))
+    labels = spark.createDataFrame([(i, i % 2) for i in (1, 2, 3, 4)], "doc_id long, toxic int")
+    toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string"), labels, sample_bytes=1000)
+    assert seen == [(["short", "", "again"], [0, 1, 0])]
