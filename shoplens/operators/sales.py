@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.money import cents, from_cents
 from shoplens.operators.dedup import current_orders, distinct_lines
+from shoplens.session import spread, written_table
 
 
 def dated_sales(order_lines: DataFrame, shop_orders: DataFrame, *columns: str) -> DataFrame:
@@ -73,15 +73,38 @@ def sales_anomalies(order_lines: DataFrame, shop_orders: DataFrame, factor: floa
 def purchase_rules(order_lines: DataFrame, min_orders: int = 5, min_confidence: float = 0.2) -> DataFrame:
     """``antecedent, consequent, order_count, confidence, lift`` of products that others in a basket make likely.
 
-    Frequent sets of any size come from prefix trees that Spark grows in parallel, one for each group of products.
+    Frequent sets grow by one product a round, without upper limit.  A basket's sets of the next size
+    join two of its frequent ones that differ in the last product alone, so every step is a join or a
+    count that Spark spreads by basket or set, and that can spill.
     """
-    baskets = order_lines.where("productCode IS NOT NULL").groupBy("orderNumber").agg(F.collect_set("productCode").alias("items"))
-    total = baskets.count()
-    if total < min_orders:
-        return baskets.sparkSession.createDataFrame([], "antecedent array<string>, consequent string, order_count long, confidence double, lift double")
-    least = max(min_orders - 0.5, 0) / total  # half an order less, so that rounding can't raise the limit
-    rules = FPGrowth(itemsCol="items", minSupport=least, minConfidence=min_confidence).fit(baskets.select("items")).associationRules
-    return rules.select(
-        F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
-        F.round(F.col("support") * total).cast("long").alias("order_count"), "confidence", "lift",
+    spark = order_lines.sparkSession
+    baskets = order_lines.where("productCode IS NOT NULL").select("orderNumber", F.array("productCode").alias("items")).distinct()
+    held = written_table(spark, baskets, "baskets")
+    total = held.select("orderNumber").distinct().count()
+    counts = None
+    while True:
+        frequent = held.groupBy("items").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+        frequent = written_table(spark, frequent, "frequent-sets")
+        counts = frequent if counts is None else counts.unionByName(frequent)
+        if frequent.isEmpty():
+            break
+        kept = written_table(spark, held.join(frequent, "items", "left_semi"), "baskets-with-frequent-sets")
+        held = written_table(spark, _longer_sets(kept), "baskets-with-longer-sets")
+
+    rules = counts.where(F.size("items") > 1).select(F.explode("items").alias("consequent"), "items", F.col("orders").alias("order_count"))
+    rules = rules.select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "order_count")
+    rules = rules.join(counts.select(F.col("items").alias("antecedent"), "orders"), "antecedent")
+    rules = rules.withColumn("confidence", F.col("order_count") / F.col("orders")).where(F.col("confidence") >= min_confidence)
+    alone = counts.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("orders").alias("own"))
+    return rules.join(alone, "consequent").select(
+        "antecedent", "consequent", "order_count", "confidence", (F.col("confidence") / (F.col("own") / F.lit(total))).alias("lift")
     )
+
+
+def _longer_sets(held: DataFrame) -> DataFrame:
+    """``orderNumber, items``: each basket's sets with one product more than those in ``held``, all of one size."""
+    split = held.select("orderNumber", F.expr("slice(items, 1, size(items) - 1)").alias("start"), F.element_at("items", -1).alias("last"))
+    split = spread(split, "orderNumber", "start")
+    more = split.select("orderNumber", "start", F.col("last").alias("next"))
+    longer = split.join(more, ["orderNumber", "start"]).where(F.col("last") < F.col("next"))
+    return longer.select("orderNumber", F.concat("start", F.array("last", "next")).alias("items"))

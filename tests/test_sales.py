@@ -70,3 +70,11 @@ def test_rules_equal_direct_counting(spark):
     assert {(tuple(r.antecedent), r.consequent, r.order_count, round(r.confidence, 12), round(r.lift, 12)) for r in got} == want
     assert len(got) == len(want) and max(len(r.antecedent) for r in got) > 2
     assert purchase_rules(lines.limit(0)).collect() == []
+
+
+def test_rules_are_found_by_joins_that_can_spill(spark):
+    baskets = [(order, n, product, 1, 1.0, T0) for order in range(9) for n, product in enumerate("ABCDE")]
+    rules = purchase_rules(spark.createDataFrame(baskets, ORDER_LINES))
+    assert rules.count() == 5 * (2**4 - 1)
+    plan = rules._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "ExistingRDD" not in plan
