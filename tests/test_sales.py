@@ -3,8 +3,9 @@
 import datetime as dt
 import itertools
 import random
+import re
 
-from shoplens.operators.sales import price_changes, purchase_rules, sales_anomalies
+from shoplens.operators.sales import dated_sales, price_changes, purchase_rules, sales_anomalies
 from shoplens.schemas import ORDER_LINES, ORDERS
 
 DAY, T0 = dt.date(2023, 1, 2), dt.datetime(2023, 1, 1)
@@ -78,3 +79,11 @@ def test_rules_are_found_by_joins_that_can_spill(spark):
     assert rules.count() == 5 * (2**4 - 1)
     plan = rules._jdf.queryExecution().executedPlan().toString()
     assert "Scan parquet" in plan and "ExistingRDD" not in plan
+
+
+def test_lines_of_a_task_are_not_held_in_hash_tables(spark):
+    lines, orders = shop(spark, [(o, n, "A", o, 1, 1.0) for o in range(4) for n in (1, 2)])
+    sales = dated_sales(lines.union(lines), orders, "priceEach")
+    assert sales.count() == 8
+    plan = sales._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan and len(re.findall(r"Window \[", plan)) == 2
