@@ -19,7 +19,7 @@ from shoplens.functions.dates import order_month, order_year
 from shoplens.functions.money import cents, from_cents, mean_unrounded, sum_cents
 from shoplens.operators.dedup import current_order_records, distinct_customers, distinct_lines
 from shoplens.operators.frequency import rank_within
-from shoplens.session import written_table
+from shoplens.session import spread, written_table
 
 
 def valid_orders(shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -218,6 +218,7 @@ def basket_product_pairs(order_lines: DataFrame, min_orders: int = 5) -> DataFra
         .select("productCode")
     )
     kept = written_table(order_lines.sparkSession, baskets.join(frequent, "productCode", "left_semi"), "pruned-baskets")
+    kept = spread(kept, "orderNumber")
     a = kept.select("orderNumber", F.col("productCode").alias("product_a"))
     b = kept.select("orderNumber", F.col("productCode").alias("product_b"))
     return (

@@ -5,8 +5,12 @@ import itertools
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from shoplens.operators.lines import basket_product_pairs
 from shoplens.operators.sales import dated_sales, price_changes, purchase_rules, sales_anomalies
 from shoplens.schemas import ORDER_LINES, ORDERS
+from shoplens.session import spread, written_table
 
 DAY, T0 = dt.date(2023, 1, 2), dt.datetime(2023, 1, 1)
 
@@ -87,3 +91,12 @@ def test_lines_of_a_task_are_not_held_in_hash_tables(spark):
     assert sales.count() == 8
     plan = sales._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" not in plan and len(re.findall(r"Window \[", plan)) == 2
+
+
+def test_tasks_that_pair_products_read_a_set_number_of_rows(spark):
+    table = written_table(spark, spark.range(4000), "numbers")
+    assert spread(table, "id", rows=100).select(F.spark_partition_id()).distinct().count() == 41
+    lines, _ = shop(spark, [(o, n, p, 0, 1, 1.0) for o in range(6) for n, p in enumerate("AB")])
+    pairs = basket_product_pairs(lines)
+    assert [tuple(r) for r in pairs.collect()] == [("A", "B", 6)]
+    assert "REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
