@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import spread
+
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
@@ -36,16 +38,17 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name, column_name, row_count, null_count, distinct_count, text_length`` of every column.
+    """``table_name, column_name, row_count, null_count, distinct_count, text_length`` of every column of written tables.
 
     ``text_length`` is the number of characters in a text column, NULL for others.  Equal values of
-    a column are counted together first, so that a very common one is never gathered.
+    a column are counted together first, so that a very common one is never gathered.  A row makes as
+    many values as it has columns, so tasks get a bounded number of rows.
     """
     parts = []
     for name, df in tables.items():
         texts = [f.name for f in df.schema if f.dataType.typeName() == "string"]
         values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]))
-        counts = df.select(values.alias("_v")).groupBy("_v.column_name", "_v.value").agg(F.count(F.lit(1)).alias("rows"))
+        counts = spread(df).select(values.alias("_v")).groupBy("_v.column_name", "_v.value").agg(F.count(F.lit(1)).alias("rows"))
         found = counts.groupBy("column_name").agg(
             F.sum("rows").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)).alias("null_count"),
             F.count("value").alias("distinct_count"), F.sum(F.length("value") * F.col("rows")).alias("characters"),

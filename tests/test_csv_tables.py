@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.quality import column_profile
 from shoplens.plans import analytics
 from shoplens.schemas import PRODUCTS
+from shoplens.session import written_table
 from shoplens.sources.csv_tables import import_csv_tables, read_headered_csv
 
 
@@ -47,3 +48,10 @@ def test_rows_that_do_not_fit_are_set_aside_and_missing_tables_left_out(spark, t
     assert profile["customerNumber"] == (0, 0, 0, None) and profile["customerName"] == (0, 0, 0, 0)
     # A second load replaces the first.
     assert import_csv_tables(spark, str(tmp_path / "in"), str(tmp_path / "out"))["shop_orders"].count() == 1
+
+
+def test_tasks_that_profile_columns_read_a_set_number_of_rows(spark):
+    table = written_table(spark, spark.range(300).select("id", F.lit("x").alias("same")), "profiled")
+    profile = column_profile({"numbers": table})
+    assert {tuple(r) for r in profile.collect()} == {("numbers", "id", 300, 0, 300, None), ("numbers", "same", 300, 0, 1, 300)}
+    assert "REPARTITION_BY_NUM" in profile._jdf.queryExecution().executedPlan().toString()
