@@ -1,81 +1,85 @@
 """Orders that still have no lines some days after they arrived, from the order and line feeds as streams.
 
-A stream-to-stream outer join waits for lines until the order's deadline lies behind both
-feeds: Spark's watermark is that of the slower one.  Every version of an order is joined, as
-rows of a batch come in no order.  If a newer version finds no line in time, the first one found
-none either and was due earlier, so the first report of an order is that of its first version.
+One stream reads both feeds.  Every batch stores the few columns that matter here of what came, and
+then judges the orders whose deadline both feeds have passed with it: later rows can't change those,
+and no other batch judges them, so each order is reported once.
 
-Lines may arrive any time before their order, so the join remembers the order number and time of
-all lines; ``ahead_days`` bounds that for shops whose lines never come that long before it.
+Lines may arrive any time before their order, and newer versions any time after it, so all that came
+is kept.  It lies in files that are joined when orders are due, not in the memory of the stream's
+tasks.  ``ahead_days`` tells how long before its order a line counts, for shops that number orders anew.
 
-A stopped stream forgets how far each feed had come, except for the slower one.  So every
-catch-up run leaves a mark with both times, which the next one reads like a row of the feed.
+A batch that runs again after a failure replaces what it stored and reported.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from shoplens.schemas import ORDER_LINES, ORDERS
-from shoplens.sources.storage import finished_folders, path_exists
+from shoplens.sources.storage import finished_folders
 from shoplens.streaming.orders import run_to_completion
 
 REPORT = "orderNumber long, first_seen timestamp, customerNumber long, totalAmount double"
-# Rows with the very time that a feed has reached may still follow, so the watermark stays just below it.
-_BEHIND = "1 millisecond"
-_MARK = -(1 << 63)  # stands for the order number in a mark
+_SEEN = f"{REPORT}, line_seen timestamp"
 
 
-def _reports(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+def _stored(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
+    """What all batches, or those with a number below ``before``, have stored in ``folder``."""
     stored = [name for name in finished_folders(spark, folder, "n=*") if before is None or int(name[2:]) < before]
     if not stored:
-        return spark.createDataFrame([], REPORT)
-    return spark.read.schema(REPORT).parquet(*[f"{folder}/{name}" for name in stored])
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{folder}/{name}" for name in stored])
 
 
-def _feed(spark: SparkSession, name: str, schema: StructType, folder: str, work_dir: str) -> DataFrame:
-    """A feed together with its marks; the query's progress tells the latest time in it."""
-    marks = f"{work_dir}/marks/{name}"
-    if not path_exists(spark, marks):
-        spark.createDataFrame([], schema).write.parquet(marks)
-    read = spark.readStream.schema(schema)
-    return read.parquet(folder).unionByName(read.parquet(marks)).observe(name, F.max(F.unix_micros("ingestedAt")).alias("latest")).withWatermark("ingestedAt", _BEHIND)
+def _passed(seen: DataFrame) -> Column:
+    """The time that both feeds have reached, null if one of them is empty."""
+    orders, lines = seen.agg(F.unix_micros(F.max("first_seen")), F.unix_micros(F.max("line_seen"))).first()
+    return F.timestamp_micros(F.lit(None if orders is None or lines is None else min(orders, lines)).cast("long"))
+
+
+def _without_lines(seen: DataFrame, due: DataFrame, days: int, ahead_days: int | None) -> DataFrame:
+    """First versions of orders among the ``due`` rows that have no line in time in ``seen``."""
+    first = F.min("first_seen").over(Window.partitionBy("orderNumber"))
+    in_time = F.col("line_seen") <= F.col("first") + F.expr(f"INTERVAL {int(days) * 24} HOURS")
+    if ahead_days is not None:
+        in_time &= F.col("line_seen") >= F.col("first") - F.expr(f"INTERVAL {int(ahead_days) * 24} HOURS")
+    rows = seen.join(due.select("orderNumber"), "orderNumber", "left_semi").withColumn("first", first)
+    orders = rows.groupBy("orderNumber").agg(
+        F.min("first_seen").alias("first_seen"), F.min_by("customerNumber", "first_seen").alias("customerNumber"),
+        F.min_by("totalAmount", "first_seen").alias("totalAmount"), F.count_if(in_time).alias("lines"),
+    )
+    return orders.where("lines = 0").drop("lines")
 
 
 def start_late_lines_stream(
     spark: SparkSession, orders_dir: str, lines_dir: str, work_dir: str, days: int = 7, ahead_days: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream that stores new reports below ``work_dir``; both feeds are folders of Parquet files."""
-    orders = _feed(spark, "orders", ORDERS, orders_dir, work_dir)
+    """Start the stream that stores new reports below ``work_dir``; both feeds are folders of Parquet files.
+
+    ``days`` stays the same for a ``work_dir``.
+    """
+    orders = spark.readStream.schema(ORDERS).parquet(orders_dir)
     orders = orders.select("orderNumber", F.col("ingestedAt").alias("first_seen"), "customerNumber", "totalAmount")
-    lines = _feed(spark, "lines", ORDER_LINES, lines_dir, work_dir)
-    lines = lines.select(F.col("orderNumber").alias("line_of"), F.col("ingestedAt").alias("line_seen"))
-    in_time = F.expr(f"line_of = orderNumber AND line_seen <= first_seen + INTERVAL {int(days) * 24} HOURS")
-    if ahead_days is not None:
-        in_time &= F.expr(f"line_seen >= first_seen - INTERVAL {int(ahead_days) * 24} HOURS")
-    without = orders.join(lines, in_time, "left_outer").where("line_of IS NULL").drop("line_of", "line_seen")
+    lines = spark.readStream.schema(ORDER_LINES).parquet(lines_dir).select("orderNumber", F.col("ingestedAt").alias("line_seen"))
 
     def report(batch: DataFrame, number: int) -> None:
-        first = batch.where(F.col("orderNumber") != _MARK).groupBy("orderNumber").agg(F.min(F.struct("first_seen", "customerNumber", "totalAmount")).alias("_first"))
-        new = first.select("orderNumber", "_first.*").join(_reports(batch.sparkSession, f"{work_dir}/reports", number), "orderNumber", "left_anti")
+        session = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{work_dir}/seen/n={number}")
+        seen = _stored(session, f"{work_dir}/seen", _SEEN, number + 1)
+        before, now = _passed(_stored(session, f"{work_dir}/seen", _SEEN, number)), _passed(seen)
+        deadline = F.col("first_seen") + F.expr(f"INTERVAL {int(days) * 24} HOURS")
+        newly_due = (deadline < now) & (before.isNull() | (deadline >= before))
+        new = _without_lines(seen, seen.where(newly_due), days, ahead_days).where(newly_due)
         new.write.mode("overwrite").parquet(f"{work_dir}/reports/n={number}")
 
-    writer = without.writeStream.foreachBatch(report).option("checkpointLocation", f"{work_dir}/checkpoint")
+    writer = orders.unionByName(lines, allowMissingColumns=True).writeStream.foreachBatch(report).option("checkpointLocation", f"{work_dir}/checkpoint")
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def late_order_lines(spark: SparkSession, orders_dir: str, lines_dir: str, work_dir: str, days: int = 7) -> DataFrame:
     """Catch up with both feeds and return all reports so far: ``orderNumber, first_seen, customerNumber, totalAmount``."""
-    query = start_late_lines_stream(spark, orders_dir, lines_dir, work_dir, days)
-    run_to_completion(query)
-    for name, schema in (("orders", ORDERS), ("lines", ORDER_LINES)):
-        seen = [p.observedMetrics[name].latest for p in query.recentProgress if name in p.observedMetrics]
-        latest = max((t for t in seen if t is not None), default=None)
-        if latest is not None:
-            mark = spark.range(1).select(F.lit(_MARK).alias("orderNumber"), F.timestamp_micros(F.lit(latest)).alias("ingestedAt"))
-            mark.select(*[F.col(f.name) if f.name in mark.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).write.mode("append").parquet(f"{work_dir}/marks/{name}")
-    return _reports(spark, f"{work_dir}/reports")
+    run_to_completion(start_late_lines_stream(spark, orders_dir, lines_dir, work_dir, days))
+    return _stored(spark, f"{work_dir}/reports", REPORT)

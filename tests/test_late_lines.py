@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from shoplens.schemas import ORDER_LINES, ORDERS
-from shoplens.streaming.late_lines import late_order_lines
+from shoplens.streaming.late_lines import late_order_lines, start_late_lines_stream
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -53,3 +53,13 @@ def test_nothing_is_due_without_lines(spark, tmp_path):
     append(spark, tmp_path / "orders", ORDERS, [order(1, 0), order(2, 100)])
     spark.createDataFrame([], ORDER_LINES).write.parquet(str(tmp_path / "lines"))
     assert late_order_lines(spark, str(tmp_path / "orders"), str(tmp_path / "lines"), str(tmp_path / "work")).collect() == []
+
+
+def test_lines_are_kept_in_files_not_in_the_memory_of_the_stream(spark, tmp_path):
+    append(spark, tmp_path / "orders", ORDERS, [order(n, 0) for n in range(20)] + [order(99, 30)])
+    append(spark, tmp_path / "lines", ORDER_LINES, [line(n, 1) for n in range(0, 20, 2)] + [line(98, 30)])
+    query = start_late_lines_stream(spark, str(tmp_path / "orders"), str(tmp_path / "lines"), str(tmp_path / "work"))
+    query.awaitTermination()
+    assert not any(p.stateOperators for p in query.recentProgress)
+    got = late_order_lines(spark, str(tmp_path / "orders"), str(tmp_path / "lines"), str(tmp_path / "work"))
+    assert sorted(r.orderNumber for r in got.collect()) == list(range(1, 20, 2))
