@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from shoplens.operators.recommend import product_recommendations
+from shoplens.operators.recommend import _candidates, product_recommendations, similar_products
 from shoplens.plans import analytics
 from shoplens.schemas import ORDER_LINES, ORDERS, PRODUCTS
 
@@ -57,3 +57,28 @@ def test_every_buyer_gets_a_full_list(spark, sf001):
     found = listed(analytics.product_recommendations(spark, sf001, 5).collect())
     buyers = analytics.customer_order_stats(spark, sf001).count()
     assert 0.9 * buyers < len(found) and all(len(own) == 5 for own in found.values())
+
+
+def test_similar_products_and_candidates_equal_direct_sums(spark):
+    rng = random.Random(5)
+    own = {c: set(rng.sample(range(30), rng.randint(1, 12))) for c in range(50)}
+    bought = spark.createDataFrame([(c, p, hash((c, p))) for c, ps in own.items() for p in ps], "customerNumber long, product long, draw long")
+    similar = similar_products(bought, listed=30)
+    assert similar._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1  # buyers are joined to purchases, not to pairs
+    buyers = {p: {c for c in own if p in own[c]} for p in range(30)}
+    cosine = {(a, b): len(buyers[a] & buyers[b]) / (len(buyers[a]) * len(buyers[b])) ** 0.5 for a in buyers for b in buyers if a != b and buyers[a] & buyers[b]}
+    rows = {(r.product, o): s for r in similar.collect() for o, s in zip(r.others, r.similarity)}
+    assert rows == pytest.approx(cosine)
+
+    want = {}
+    for c, ps in own.items():
+        sums = {b: round(sum(cosine.get((a, b), 0) for a in ps), 9) for b in range(30) if b not in ps}
+        want |= {(c, b): s for b, s in sorted(sums.items(), key=lambda x: (-x[1], x[0]))[:4] if s}
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "3")  # customers go on over many batches
+    try:
+        found = _candidates(bought.select("customerNumber", "product"), similar, bought, 4).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert len(found) == len(want) and {(r.customerNumber, r.product): r.score for r in found} == pytest.approx(want)
