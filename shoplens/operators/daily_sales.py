@@ -7,11 +7,11 @@ order of batches doesn't matter, and a batch that is run again, or was cut short
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.money import cents, from_cents
-from shoplens.operators.dedup import current_orders, distinct_lines
+from shoplens.operators.dedup import current_orders, first_of_equal
 from shoplens.schemas import ORDER_LINES, ORDERS
 from shoplens.session import written_table
 from shoplens.sources.storage import finished_folders, path_exists
@@ -20,13 +20,23 @@ DAILY = "productCategory string, status string, order_count long, units long, sa
 
 
 def sales_by_day(shop_orders: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """``productCategory, status, order_count, units, sales_value, orderDate`` of current orders that have lines."""
+    """``productCategory, status, order_count, units, sales_value, orderDate`` of current orders that have lines.
+
+    Lines learn their category first.  One sort by order and category then finds repeated lines, tells
+    which line is an order's first of a category, and serves the join with orders.  A grouping by order
+    and category would hold nearly as many rows as there are lines.
+    """
     orders = current_orders(shop_orders).where("orderDate IS NOT NULL").select("orderNumber", "orderDate", "status")
-    value = F.col("quantityOrdered") * cents("priceEach")
-    lines = distinct_lines(order_lines, "productCode", "quantityOrdered", "priceEach").join(products.select("productCode", "productCategory"), "productCode", "left")
-    sums = [F.sum("units").alias("units"), F.sum("value").alias("value")]
-    per_order = lines.groupBy("orderNumber", "productCategory").agg(F.sum("quantityOrdered").alias("units"), F.sum(value).alias("value"))
-    days = per_order.join(orders, "orderNumber").groupBy("orderDate", "productCategory", "status").agg(F.count(F.lit(1)).alias("order_count"), *sums)
+    lines = order_lines.select("orderNumber", "orderLineNumber", "productCode", "quantityOrdered", "priceEach")
+    lines = lines.join(products.select("productCode", "productCategory"), "productCode", "left").repartition("orderNumber")
+    lines = first_of_equal(lines, "orderNumber", "productCategory", "orderLineNumber")
+    of_category = Window.partitionBy("orderNumber", "productCategory").orderBy("orderLineNumber")
+    days = (
+        lines.withColumn("_first", F.row_number().over(of_category) == 1)
+        .join(orders, "orderNumber")
+        .groupBy("orderDate", "productCategory", "status")
+        .agg(F.count_if("_first").alias("order_count"), F.sum("quantityOrdered").alias("units"), F.sum(F.col("quantityOrdered") * cents("priceEach")).alias("value"))
+    )
     return days.select("productCategory", "status", "order_count", "units", from_cents("value").alias("sales_value"), "orderDate")
 
 
@@ -52,7 +62,7 @@ def refresh_daily_sales(
     touched = new_orders.select("orderNumber").union(new_lines.select("orderNumber")).distinct()
     days = written_table(spark, orders.join(touched, "orderNumber", "left_semi").where("orderDate IS NOT NULL").select("orderDate").distinct(), "touched-days")
     # An order that ever lay on one of these days may have left it or come to it.
-    near = orders.join(days, "orderDate", "left_semi").select("orderNumber").distinct()
+    near = written_table(spark, orders.join(days, "orderDate", "left_semi").select("orderNumber").distinct(), "orders-of-touched-days")
     sales = sales_by_day(orders.join(near, "orderNumber", "left_semi"), lines.join(near, "orderNumber", "left_semi"), products)
     # A partition is only replaced if it gets a row, so each day has one that counts nothing.
     blank = days.select(*[F.lit(0 if c == "order_count" else None).cast(t).alias(c) for c, t in (f.split() for f in DAILY.split(", ")[:-1])], "orderDate")

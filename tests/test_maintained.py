@@ -2,11 +2,12 @@
 
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from shoplens.operators.cleanup import CATEGORICAL, clean_values, with_clean_values
-from shoplens.operators.daily_sales import refresh_daily_sales
+from shoplens.operators.daily_sales import refresh_daily_sales, sales_by_day
 from shoplens.operators.masking import MASKED, number_mask
 from shoplens.plans import reports
 from shoplens.plans.sql import reference_sql
@@ -44,6 +45,13 @@ def test_a_corrected_order_moves_and_other_days_stay(spark, sf001, tmp_path):
     assert {tuple(r) for r in refresh_daily_sales(spark, str(table), 2, back, lines.limit(0), products).collect()} == before
 
 
+def test_daily_sales_are_not_grouped_by_order(spark, sf001):
+    orders, lines, products = (read_table(spark, sf001, t) for t in ("shop_orders", "order_lines", "products"))
+    plan = sales_by_day(orders, lines.union(lines), products)._jdf.queryExecution().executedPlan().toString()
+    grouped = re.findall(r"HashAggregate\(keys=\[(.*?)\]", plan)
+    assert grouped and not any("orderNumber" in keys for keys in grouped)
+
+
 def test_each_value_gets_one_spelling(spark, sf001, tmp_path):
     assert_same_rows(reports.shop_value_cleanup(spark, sf001, str(tmp_path)), sf001, SQL["shop_value_cleanup"])
     again = reports.shop_value_cleanup(spark, str(tmp_path), str(tmp_path / "again"))
